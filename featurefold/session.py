@@ -1,14 +1,15 @@
-"""Session-level helpers: where to keep intermediate tables and which settings a job relies on."""
+"""Session-level helpers: where intermediate tables live and how lineage is cut."""
 
 from __future__ import annotations
 
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed around: adaptive execution re-plans joins at runtime
-# (broadcast of small lookups, skew splitting for hot keys, coalescing of small partitions).
+# (broadcast of lookups whose measured size is small, skew splitting for hot keys,
+# coalescing of small partitions).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -17,21 +18,34 @@ RECOMMENDED_CONF = {
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or set on the SparkContext).
 
     On a cluster this is a folder every executor can reach; jobs store intermediate tables
-    there to cut lineage. A session without the setting gets none here: callers decide.
+    there to cut lineage, so a lost executor never forces a long recomputation.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            sc.setCheckpointDir(root)
+            root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
-        )
+        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by all executors")
     return root
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path under the checkpoint folder for a table written by this run."""
-    return os.path.join(checkpoint_root(spark), "featurefold", f"{name}-{uuid.uuid4().hex}")
+    root = checkpoint_root(spark)
+    return os.path.join(root, "featurefold", f"{name}-{uuid.uuid4().hex}")
+
+
+def stable(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the checkpoint folder and return a DataFrame reading it back.
+
+    Used where later steps depend on how rows were placed (range numbers, sampled bounds) and
+    must see the same placement even if part of the job is recomputed.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
