@@ -1,7 +1,8 @@
 """Text cleaning and surface statistics of pages, as Spark column expressions.
 
-Patterns are Java regular expressions. ``SPACE`` matches exactly the characters Python's
-``str.split`` treats as white space, so word counts agree with a whitespace split.
+Patterns are Java regular expressions evaluated inside whole-stage codegen. ``SPACE`` matches
+exactly the characters Python's ``str.split`` treats as white space, so word counts agree with a
+whitespace split.
 """
 
 from __future__ import annotations
@@ -11,11 +12,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPACE = r"(?U)[\s\x1c-\x1f]"
-SPACE_RUN = r"(?U)[\s\x1c-\x1f]+"
-WORD = r"(?U)[^\s\x1c-\x1f]+"
+# White space as Python's str.split sees it, spelled out so Java and other regex engines agree.
+WHITESPACE_CLASS = (
+    r"\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+)
+SPACE = f"[{WHITESPACE_CLASS}]"
+SPACE_RUN = f"[{WHITESPACE_CLASS}]+"
+WORD = f"[^{WHITESPACE_CLASS}]+"
 DIGIT_RUN = r"(?U)\b\p{Nd}+\b"
 DIGIT = r"\p{Nd}"
+# Terms of the bag of words: runs of two or more letters, decimal digits or underscores.
+TERM = r"[\p{L}\p{Nd}_]{2,}"
+# Terms made of non-space characters, for tag sequences.
+NONSPACE_TERM = WORD
 ASCII_PUNCT_RUN = r"[!-/:-@\[-`{-~]+"
 URL = r"http\S+"
 SMILE = r"[:;]-?\)"
@@ -174,7 +183,7 @@ def html_stat_columns(text: Column, prefix: str = "html__num_", null_text: str =
     deviation of those eleven values and ``MEAN``.
     """
     markup = F.regexp_replace(filled(text, null_text), NON_MARKUP, "")
-    counts = {name: count_matches(markup, rf"(?i)<{tag}[\s/>]") for name, tag in HTML_ELEMENTS}
+    counts = {name: count_matches(markup, f"(?i)<{tag}[{WHITESPACE_CLASS}/>]") for name, tag in HTML_ELEMENTS}
     total = sum(counts.values(), F.lit(0).cast("bigint"))
     mean = total.cast("double") * 2.0 / 11.0
     values = [c.cast("double") for c in counts.values()] + [total.cast("double"), mean]
