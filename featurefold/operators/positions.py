@@ -34,24 +34,27 @@ def running_sum(
     df: DataFrame,
     group: Sequence[str],
     order: Sequence[str | Column],
-    weight: str | Column,
-    out: str,
+    weight: str | Column | Sequence[str | Column],
+    out: str | Sequence[str],
     ranges: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = sum of ``weight`` over rows of the same ``group`` strictly before the row.
 
-    ``order`` must be a total order within each group (add a unique column as a tie-breaker);
-    rows equal in the whole order are counted in an arbitrary but fixed sequence. Null group
-    values form groups of their own. ``weight`` must be non-null.
+    ``weight`` and ``out`` may be lists, to carry several sums through one pass. ``order`` must be
+    a total order within each group (add a unique column as a tie-breaker); rows equal in the
+    whole order are counted in an arbitrary but fixed sequence. Null group values form groups of
+    their own. Weights must be non-null.
     """
     spark = df.sparkSession
     if ranges is None:
         ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     group = list(group)
     order_cols = _cols(order)
-    w = F.col(weight) if isinstance(weight, str) else weight
+    weights = list(weight) if isinstance(weight, (list, tuple)) else [weight]
+    outs = list(out) if isinstance(out, (list, tuple)) else [out]
+    wcols = {f"_ff_w{i}": (F.col(w) if isinstance(w, str) else w) for i, w in enumerate(weights)}
     ranged = (
-        df.withColumn("_ff_w", w)
+        df.withColumns(wcols)
         .repartitionByRange(ranges, *[F.col(g) for g in group], *order_cols)
         .withColumn(RANGE_COL, F.spark_partition_id())
     )
@@ -60,14 +63,13 @@ def running_sum(
     inside = Window.partitionBy(RANGE_COL, *group).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    local = ranged.withColumn("_ff_local", F.coalesce(F.sum("_ff_w").over(inside), F.lit(0)))
+    local = ranged.withColumns({f"_ff_local{i}": F.coalesce(F.sum(w).over(inside), F.lit(0)) for i, w in enumerate(wcols)})
 
     before = Window.partitionBy(*group).orderBy(RANGE_COL).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy(RANGE_COL, *group)
-        .agg(F.sum("_ff_w").alias("_ff_total"))
-        .withColumn("_ff_offset", F.coalesce(F.sum("_ff_total").over(before), F.lit(0)))
-        .drop("_ff_total")
+    totals = ranged.groupBy(RANGE_COL, *group).agg(*[F.sum(w).alias(f"_ff_total{i}") for i, w in enumerate(wcols)])
+    offsets = totals.select(
+        RANGE_COL, *group,
+        *[F.coalesce(F.sum(f"_ff_total{i}").over(before), F.lit(0)).alias(f"_ff_offset{i}") for i in range(len(wcols))],
     )
     o = offsets.alias("_ff_o")
     lo = local.alias("_ff_l")
@@ -75,10 +77,11 @@ def running_sum(
     cond += [F.col(f"_ff_l.{g}").eqNullSafe(F.col(f"_ff_o.{g}")) for g in group]
     joined = lo.join(o, cond, "left")
     keep = [F.col(f"_ff_l.{c}") for c in df.columns]
-    return joined.select(
-        *keep,
-        (F.col("_ff_l._ff_local") + F.coalesce(F.col("_ff_o._ff_offset"), F.lit(0))).alias(out),
-    )
+    sums = [
+        (F.col(f"_ff_l._ff_local{i}") + F.coalesce(F.col(f"_ff_o._ff_offset{i}"), F.lit(0))).alias(name)
+        for i, name in enumerate(outs)
+    ]
+    return joined.select(*keep, *sums)
 
 
 def positions(df: DataFrame, group: Sequence[str], order: Sequence[str | Column], out: str = "position") -> DataFrame:
