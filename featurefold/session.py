@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +28,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
-            root = sc.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by all executors")
+        if not root and sc.master.startswith("local"):
+            # a single-machine session without the setting: a fresh folder of this run is shared
+            # by every task, because every task runs on this machine
+            root = tempfile.mkdtemp(prefix="run-")
+        if not root:
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by all executors")
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir()
     return root
 
 
