@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml import Estimator, Pipeline, Transformer
+from pyspark.ml.feature import IDF, PCA, HashingTF, StopWordsRemover
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -178,9 +180,9 @@ FROM s
 """
 
 
-def text_feature_block(spark: SparkSession, folder: str) -> DataFrame:
-    """Text, script and tag statistics of the raw page and text statistics after HTML-removing cleaning."""
-    rows = pages(spark, folder)
+def text_stat_block(rows: DataFrame) -> DataFrame:
+    """``(id, split, ...)``: text, script and tag statistics of the raw page, and text statistics
+    after the HTML-removing cleaning preset."""
     cleaned = clean_pages(rows, "removed_html_tags").withColumnRenamed("text", "_clean")
     both = rows.join(cleaned, ["split", "id"], "left")
     raw = T.text_stat_columns(F.col(PAGE), f"{PAGE}_")
@@ -188,7 +190,12 @@ def text_feature_block(spark: SparkSession, folder: str) -> DataFrame:
     lang = T.script_stat_columns(F.col(PAGE), f"{PAGE}_lang_")
     html = T.html_stat_columns(F.col(PAGE))
     cols = {**raw, **clean, **lang, **html}
-    return both.select("id", *[c.alias(n) for n, c in cols.items()])
+    return both.select("id", "split", *[c.alias(n) for n, c in cols.items()])
+
+
+def text_feature_block(spark: SparkSession, folder: str) -> DataFrame:
+    """Text, script and tag statistics of the raw page and text statistics after HTML-removing cleaning."""
+    return text_stat_block(pages(spark, folder)).drop("split")
 
 
 def custom_cleaner(spark: SparkSession, folder: str, cleaner: Callable[[Column], Column] | None = None) -> DataFrame:
@@ -308,3 +315,33 @@ def doc_embedding(spark: SparkSession, folder: str, size: int = 128) -> DataFram
         "id", "split", F.filter("tokens", lambda t: t != "").alias("tokens"))
     emb = X.doc_embeddings(toks, "id", "tokens", size=size)
     return toks.select("id", "split").join(emb, "id", "left").select("id", "split", "vector")
+
+
+def staged_features(rows: DataFrame, tokens: Column, vectorizer: Estimator | Transformer | Pipeline,
+                    reducer: Estimator | Transformer | Pipeline, prefix: str) -> DataFrame:
+    """``(id, split, {prefix}000, ...)``: a user's vectoriser and reducer fitted on the pages.
+
+    ``vectorizer`` reads the column ``tokens`` (array of terms) and writes a vector column;
+    ``reducer`` reads that and writes the column it names as ``outputCol``. Any ``pyspark.ml``
+    stage (or pipeline of stages) fits, so the fit runs as MLlib's distributed jobs.
+    """
+    toks = rows.select("id", "split", tokens.alias("tokens"))
+    model = Pipeline(stages=[vectorizer, reducer]).fit(toks)
+    last = reducer.getStages()[-1] if isinstance(reducer, Pipeline) else reducer
+    out = model.transform(toks).select("id", "split", vector_to_array(F.col(last.getOutputCol())).alias("_v"))
+    width = len(out.select("_v").first()["_v"]) if out.select("_v").first() is not None else 0
+    return out.select("id", "split", *X.spread_array("_v", [f"{prefix}{i:03d}" for i in range(width)]))
+
+
+def custom_stage(spark: SparkSession, folder: str, vectorizer=None, reducer=None) -> DataFrame:
+    """Latent page features from a user's own stages in place of term counts and SVD.
+
+    By default the vectoriser is feature hashing into 1,024 buckets followed by inverse document
+    frequency weighting, and the reducer is a 16-component PCA.
+    """
+    if vectorizer is None:
+        vectorizer = Pipeline(stages=[HashingTF(numFeatures=1024, inputCol="tokens", outputCol="_tf"),
+                                      IDF(inputCol="_tf", outputCol="_tfidf")])
+    if reducer is None:
+        reducer = PCA(k=16, inputCol="_tfidf", outputCol="_reduced")
+    return staged_features(pages(spark, folder), X.terms(F.col(PAGE)), vectorizer, reducer, "html_custom_")

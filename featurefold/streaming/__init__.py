@@ -1,0 +1,5 @@
+"""Reserved: every job in the library is a batch job over stored tables.
+
+Time-ordered folds (``operators.folds.time_folds``) split a stored table by launch time; they do
+not read a stream.
+"""
