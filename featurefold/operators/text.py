@@ -10,19 +10,16 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
-from pyspark.mllib.linalg import SparseVector
-from pyspark.mllib.linalg.distributed import IndexedRow, IndexedRowMatrix
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from featurefold.functions import text as T
 from featurefold.functions.stemming import stem
-from featurefold.operators.positions import positions
+from featurefold.operators.svd import randomized_svd
 
 # ---------------------------------------------------------------- per-token and per-text helpers
 
@@ -111,38 +108,11 @@ def svd_components(
 ) -> DataFrame:
     """``(key, components)``: each document's row of X times the top-k right singular vectors.
 
-    ``matrix`` is the long form ``(key, term, value)`` of an uncentred document-term matrix X.
-    Terms get dense indexes from the distributed position primitive, rows become sparse vectors,
-    and MLlib's ``IndexedRowMatrix.computeSVD`` finds V and U; the components are U times the
-    singular values, which equals X V. k is clamped to the rank. Each axis is signed so that its
-    largest absolute loading is positive. Documents in ``docs`` without terms get zeros.
+    ``matrix`` is the long form ``(key, term, value)`` of an uncentred document-term matrix X; the
+    decomposition is the randomized truncated SVD of :mod:`featurefold.operators.svd` (5 power
+    iterations, 10 extra columns). Documents in ``docs`` without terms get zeros.
     """
-    spark = matrix.sparkSession
-    vocab = positions(matrix.select("term").distinct(), [], [F.col("term")], "_idx")
-    n_terms = vocab.count()
-    indexed = matrix.join(vocab, "term").groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("_idx").cast("int").alias("i"), F.col(value).cast("double").alias("v")))).alias("_e"))
-    kk = max(1, min(k, n_terms - 1 if n_terms > 1 else 1))
-    width = n_terms
-
-    def to_row(r):
-        return IndexedRow(int(r[0]), SparseVector(width, [e["i"] for e in r[1]], [e["v"] for e in r[1]]))
-
-    rows = indexed.select(key, "_e").rdd.map(to_row)
-    mat = IndexedRowMatrix(rows, numCols=width)
-    svd = mat.computeSVD(kk, computeU=True, rCond=1e-9)
-    s = np.asarray(svd.s.toArray())
-    v = svd.V.toArray()
-    signs = np.where(v[np.abs(v).argmax(axis=0), np.arange(v.shape[1])] < 0, -1.0, 1.0) if v.size else np.array([])
-    scale = [float(x) for x in (s * signs)]
-    comps = spark.createDataFrame(
-        svd.U.rows.map(lambda r: (int(r.index), [float(x) * scale[i] for i, x in enumerate(r.vector.toArray())])),
-        f"{key} long, components array<double>",
-    )
-    if docs is None:
-        return comps
-    zeros = F.array_repeat(F.lit(0.0), len(scale))
-    return docs.select(key).join(comps, key, "left").select(key, F.coalesce("components", zeros).alias("components"))
+    return randomized_svd(matrix, key, value, k, docs=docs)
 
 
 def unit_length(arr: Column) -> Column:
