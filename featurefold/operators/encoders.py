@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featurefold.operators.groups import unique_names
+
 from featurefold.operators.positions import positions
 
 
@@ -72,7 +74,9 @@ def one_hot_wide(rows: DataFrame, col: str, values: Sequence[str], null_text: st
     """``OHE_{col}_{value}`` indicators (0 or 1) for each fitted value; unseen values give zeros."""
     prefix = prefix if prefix is not None else f"OHE_{col}_"
     v = F.coalesce(F.col(col).cast("string"), F.lit(null_text))
-    return rows.withColumns({f"{prefix}{x}": (v == F.lit(x)).cast("int") for x in values})
+    # values differing only in case (``NO`` and ``no``) get distinct names
+    names = unique_names([f"{prefix}{x}" for x in values])
+    return rows.withColumns({n: (v == F.lit(x)).cast("int") for n, x in zip(names, values)})
 
 
 def one_hot_long(rows: DataFrame, keys: Sequence[str], col: str, values: Sequence[str], null_text: str = "nan") -> DataFrame:
