@@ -158,3 +158,50 @@ def load_campaigns(spark: SparkSession, folder: str, out_path: str) -> DataFrame
             F.coalesce("rows_written", F.lit(0)).alias("rows_written"),
         )
     )
+
+
+# ---------------------------------------------------------------- CSV files
+
+# Launch times keep their microseconds and offset when written as text.
+CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# How files written here mark a missing value, so that an empty text stays an empty text.
+NULL_MARK = "\\N"
+
+def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True,
+             null_value: str = "") -> DataFrame:
+    """Read campaign CSV files with a fixed schema.
+
+    Story pages hold commas, quotes and line breaks inside quoted cells, so records may span lines
+    (``multiLine``) and quotes are escaped by doubling them. Cells equal to ``null_value`` are
+    missing; with the default (empty cells are missing) an empty text cannot be told apart from a
+    missing one, so files written by :func:`write_csv` mark missing values with ``NULL_MARK``.
+    """
+    return (spark.read.schema(schema)
+            .option("header", header).option("multiLine", True).option("escape", '"')
+            .option("mode", "FAILFAST").option("nullValue", null_value).option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("timestampFormat", CSV_TIMESTAMP)
+            .csv(path))
+
+
+def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
+    """Write a table as CSV that :func:`read_csv` with ``null_value=NULL_MARK`` reads back value
+    for value."""
+    (df.write.mode("overwrite").option("header", header).option("escape", '"')
+     .option("nullValue", NULL_MARK).option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("timestampFormat", CSV_TIMESTAMP)
+     .csv(path))
+
+
+def read_train_csv(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
+    return read_csv(spark, path, TRAIN_SCHEMA, null_value=null_value)
+
+
+def read_test_csv(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
+    return read_csv(spark, path, TEST_SCHEMA, null_value=null_value)
+
+
+def read_template_csv(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
+    """The submission template has no header: its columns are id and a placeholder label."""
+    return read_csv(spark, path, TEMPLATE_SCHEMA, header=False, null_value=null_value)
