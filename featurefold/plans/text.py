@@ -329,7 +329,8 @@ def staged_features(rows: DataFrame, tokens: Column, vectorizer: Estimator | Tra
     model = Pipeline(stages=[vectorizer, reducer]).fit(toks)
     last = reducer.getStages()[-1] if isinstance(reducer, Pipeline) else reducer
     out = model.transform(toks).select("id", "split", vector_to_array(F.col(last.getOutputCol())).alias("_v"))
-    width = len(out.select("_v").first()["_v"]) if out.select("_v").first() is not None else 0
+    first = out.select("_v").first()
+    width = len(first["_v"]) if first is not None else 0
     return out.select("id", "split", *X.spread_array("_v", [f"{prefix}{i:03d}" for i in range(width)]))
 
 
