@@ -195,7 +195,3 @@ def html_stat_columns(text: Column, prefix: str = "html__num_", null_text: str =
     out[f"{prefix}MEAN"] = mean
     out[f"{prefix}STD"] = F.sqrt(var)
     return out
-
-
-def with_columns_of(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    return df.withColumns(columns)
