@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from featurefold.llm.exact_dedup import exact_duplicates
 from featurefold.llm.quality import passes, quality_ledger
+from featurefold.llm.simhash import near_duplicates
+from featurefold.llm.substring_dedup import remove_repeated_passages
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,3 +33,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~passes("base")).alias("base_failed"), passes("v1").alias("kept"), "failed",
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    return near_duplicates(documents(spark, folder), shingle=4, max_distance=4)
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand in earlier ones, and a digest of what remains."""
+    cut = remove_repeated_passages(documents(spark, folder), width=50)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
