@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from featurefold.llm.columns import unused_name
 from featurefold.llm.words import covered, window_hashes, word_hashes
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_letters", "n_capitals")
@@ -101,6 +102,6 @@ def ablation(ledger: DataFrame, policy: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, policy: str = "v1", text_col: str = "text") -> DataFrame:
     """The rows whose text passes the policy, with all their columns. Each row is judged by itself."""
-    measured = "_" * (1 + max(map(len, docs.columns)))  # longer than any name of the table
+    measured = unused_name(docs)
     ledger = docs.withColumn(measured, _measures(F.col(text_col).cast("binary")))
     return ledger.where(passes(policy, _failed(F.col(measured)))).drop(measured)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurefold.llm.exact_dedup import exact_duplicates
+from featurefold.llm.language_id import fit_languages, predict_languages
+from featurefold.llm.line_dedup import remove_repeated_lines
+from featurefold.llm.mixing import mix_sources
 from featurefold.llm.quality import passes, quality_ledger
 from featurefold.llm.simhash import near_duplicates
 from featurefold.llm.substring_dedup import remove_repeated_passages
@@ -44,3 +47,27 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     """How many words of each document stand in earlier ones, and a digest of what remains."""
     cut = remove_repeated_passages(documents(spark, folder), width=50)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from labelled documents outside a held-out third."""
+    docs = documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = fit_languages(docs.where(~held_out), max_rows=100_000)
+    return predict_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the line runs that stand earlier in the corpus."""
+    return remove_repeated_lines(documents(spark, folder), min_words=5)
+
+
+def word_count(text_col: str = "text") -> Column:
+    return F.regexp_count(text_col, F.lit(r"[^\x20\x09-\x0D]+"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents a flatter mixture of the sources reads, and in which of at most two passes."""
+    docs = documents(spark, folder).withColumn("n_words", word_count())
+    mixed = mix_sources(docs, F.col("n_words"), max_passes=2.0, pass_col="pass")
+    return mixed.select("doc_id", "source", "n_words", "pass")
