@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurefold.llm.encoding import decoder, encoder
 from featurefold.llm.exact_dedup import exact_duplicates
 from featurefold.llm.language_id import fit_languages, predict_languages
 from featurefold.llm.line_dedup import remove_repeated_lines
@@ -12,6 +15,9 @@ from featurefold.llm.mixing import mix_sources
 from featurefold.llm.quality import passes, quality_ledger
 from featurefold.llm.simhash import near_duplicates
 from featurefold.llm.substring_dedup import remove_repeated_passages
+from featurefold.llm.token_counts import count_tokens
+from featurefold.llm.warc import read_records, write_archives
+from featurefold.session import scratch_path
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,3 +77,33 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder).withColumn("n_words", word_count())
     mixed = mix_sources(docs, F.col("n_words"), max_passes=2.0, pass_col="pass")
     return mixed.select("doc_id", "source", "n_words", "pass")
+
+
+def tokenizer_model() -> str:
+    """The merge model with 32,000 pieces in the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens each document has."""
+    return count_tokens(documents(spark, folder), tokenizer_model())
+
+
+def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
+    """``doc_id, piece_ids, n_tokens, restored``, the last telling whether decoding gives the text back."""
+    encode, decode = encoder(docs, model_path), decoder(docs.sparkSession, model_path)
+    encoded = docs.select("doc_id", "text", encode("text").alias("piece_ids"))
+    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_tokens"), decode("piece_ids").eqNullSafe(F.col("text")).alias("restored"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as piece ids."""
+    return encode_texts(documents(spark, folder), tokenizer_model())
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives and read every record back through the index."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    archives = scratch_path(spark, "archives")
+    records = read_records(write_archives(pages, archives, min_bytes=0), archives, payloads=False)
+    return records.select(F.col("page").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
