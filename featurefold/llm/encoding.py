@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurefold.llm.pieces import SPACE, PieceModel, load_pieces, split_words
+from featurefold.llm.pieces import SPACE, PieceModel, load_pieces, word_portions
 from featurefold.session import stable
 
 LONGEST_WORD = 60  # in the table: its cut is a set of places held in the bits of a long
@@ -83,16 +83,17 @@ def encoder(docs: DataFrame, model_path: str, text_col: str = "text", table_word
     def encode(texts: pa.Array) -> pa.Array:
         model, table = shared.value
         out, lengths = [], []
-        for text in texts:
-            words = split_words(text.as_py().decode("utf-8", "replace")) if text.is_valid else []
-            new = {w for w in words if w not in table and w not in rest}
+        for words in word_portions(texts):
+            used = set().union(*words).difference(table)
+            new = used.difference(rest)
             if len(rest) + len(new) > KNOWN_WORDS:
                 rest.clear()
-                new = {w for w in words if w not in table}
+                new = used
             for word, pieces in model.cut(new):
                 rest[word] = np.array(model.number(pieces), "<i4").tobytes()
-            out.append(b"".join([table.get(w) or rest[w] for w in words]))
-            lengths.append(len(out[-1]) // 4)
+            ids = [b"".join([table.get(w) or rest[w] for w in text]) for text in words]
+            lengths += [len(i) // 4 for i in ids]
+            out.append(b"".join(ids))
         offsets = pa.array(np.cumsum([0, *lengths]).astype(np.int32))
         flat = pa.array(np.frombuffer(b"".join(out), "<i4"))
         return pa.ListArray.from_arrays(offsets, flat, mask=texts.is_null())

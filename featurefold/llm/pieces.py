@@ -16,12 +16,15 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 UNIGRAM, BPE = 1, 2
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
+KNOWN_NEIGHBOURS = 500_000  # that a task remembers before it starts afresh
+PORTION_CHARS = 1 << 21
 
 
 @dataclass
@@ -53,6 +56,8 @@ class PieceModel:
     def can_follow(self, a: str, b: str) -> bool:
         known = self.neighbours.get((a, b))
         if known is None:
+            if len(self.neighbours) >= KNOWN_NEIGHBOURS:
+                self.neighbours.clear()
             known = self.neighbours[a, b] = self.merge(a + b) == [a, b]
         return known
 
@@ -138,3 +143,19 @@ def split_words(text: str) -> list[str]:
     if not text:
         return []
     return WORDS.findall(SPACE + text.replace(" ", SPACE))
+
+
+def word_portions(texts: pa.Array) -> Iterator[list[list[str]]]:
+    """The words of each UTF-8 text, in portions of about ``PORTION_CHARS`` bytes or one longer text.
+
+    Null texts have no words.
+    """
+    portion, size = [], 0
+    for text in texts:
+        data = text.as_py() or b""
+        portion.append(split_words(data.decode("utf-8", "replace")))
+        size += len(data)
+        if size >= PORTION_CHARS:
+            yield portion
+            portion, size = [], 0
+    yield portion

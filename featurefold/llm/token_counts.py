@@ -13,9 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurefold.llm.pieces import load_pieces, split_words
+from featurefold.llm.pieces import load_pieces, word_portions
 
-PORTION_CHARS = 1 << 22
 KNOWN_WORDS = 1_000_000  # whose counts a task remembers before it starts afresh
 
 
@@ -29,25 +28,16 @@ def count_tokens(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, counts = shared.value, {}
 
-        def totals(texts: list[str]) -> list[int]:
-            words = [split_words(text) for text in texts]
-            new = set().union(*words).difference(counts)
-            if len(counts) + len(new) > KNOWN_WORDS:
-                counts.clear()
-                new = set().union(*words)
-            for word, pieces in model.cut(new):
-                counts[word] = sum(1 if p in model.ids else len(p.encode("utf-8", "replace")) for p in pieces)
-            return [sum(map(counts.__getitem__, w)) for w in words]
-
         for batch in batches:
-            found, portion, size = [], [], 0
-            for text in batch["text"]:
-                portion.append((text.as_py() or b"").decode("utf-8", "replace"))
-                size += len(portion[-1])
-                if size > PORTION_CHARS:
-                    found += totals(portion)
-                    portion, size = [], 0
-            found += totals(portion)
+            found = []
+            for words in word_portions(batch["text"]):
+                new = set().union(*words).difference(counts)
+                if len(counts) + len(new) > KNOWN_WORDS:
+                    counts.clear()
+                    new = set().union(*words)
+                for word, pieces in model.cut(new):
+                    counts[word] = sum(1 if p in model.ids else len(p.encode("utf-8", "replace")) for p in pieces)
+                found += [sum(map(counts.__getitem__, w)) for w in words]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(found, pa.int64())], ["id", "n_tokens"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
