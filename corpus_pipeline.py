@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featurefold.llm.encoding import encode_texts
 from featurefold.llm.line_dedup import remove_repeated_lines
 from featurefold.llm.mixing import mix_sources
 from featurefold.llm.quality import keep_good
-from featurefold.llm.queries import documents, encode_texts, tokenizer_model, word_count
+from featurefold.llm.queries import documents, tokenizer_model, word_count
 from featurefold.llm.simhash import keep_one_of_each
 from featurefold.session import scratch_path
 

@@ -8,7 +8,7 @@ them, and cut each remaining word by the same rules when they first meet it.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from featurefold.llm.pieces import SPACE, PieceModel, load_pieces, word_portions
 from featurefold.session import stable
 
 LONGEST_WORD = 60  # in the table: its cut is a set of places held in the bits of a long
-KNOWN_WORDS = 300_000  # further words whose pieces a task remembers before it starts afresh
+KNOWN_WORDS = 200_000  # further words whose pieces a task remembers before it starts afresh
 
 #: Joins neighbours, the piece with the best score first, until none is left to join. ``places`` holds
 #: where symbols begin and end; edges come in the order of their scores.
@@ -66,11 +66,14 @@ def cut_words(words: DataFrame, model: PieceModel) -> DataFrame:
     return cut.select("word", F.expr(f"transform(array_sort(transform({chosen}, e -> struct(e.start, e.id))), e -> e.id)").alias("ids"))
 
 
-def encoder(docs: DataFrame, model_path: str, text_col: str = "text", table_words: int = 200_000) -> Callable[[str | Column], Column]:
-    """A column function from texts to their piece ids, prepared for the words of ``docs``.
+def encode_texts(
+    docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text", table_words: int = 200_000
+) -> DataFrame:
+    """``id, piece_ids, n_tokens, restored`` for every row, from its whole text.
 
-    It encodes any text; the words of ``docs`` only make it quick. Null gives null, an empty text no ids.
-    The cuts of ``table_words`` words reach the driver and every executor.
+    ``restored`` tells whether decoding gives the text back, which fails only where it holds the space
+    mark itself. A null text has null ids, an empty one none. ``model_path`` is a model file that the
+    driver can open; the cuts of ``table_words`` words reach the driver and every executor.
     """
     model = load_pieces(model_path)
     cuts = cut_words(recurring_words(docs.select(F.col(text_col).alias("text")), table_words), model).toArrow()
@@ -78,37 +81,45 @@ def encoder(docs: DataFrame, model_path: str, text_col: str = "text", table_word
     values, ends = ids.flatten().to_numpy().astype("<i4").tobytes(), np.cumsum([0, *ids.value_lengths().to_numpy()]) * 4
     table = {word: values[a:b] for word, a, b in zip(cuts["word"].to_pylist(), ends.tolist(), ends[1:].tolist())}
     shared = docs.sparkSession.sparkContext.broadcast((model, table))
-    rest: dict[str, bytes] = {}
 
-    def encode(texts: pa.Array) -> pa.Array:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, table = shared.value
-        out, lengths = [], []
-        for words in word_portions(texts):
-            used = set().union(*words).difference(table)
-            new = used.difference(rest)
-            if len(rest) + len(new) > KNOWN_WORDS:
-                rest.clear()
-                new = used
-            for word, pieces in model.cut(new):
-                rest[word] = np.array(model.number(pieces), "<i4").tobytes()
-            ids = [b"".join([table.get(w) or rest[w] for w in text]) for text in words]
-            lengths += [len(i) // 4 for i in ids]
-            out.append(b"".join(ids))
-        offsets = pa.array(np.cumsum([0, *lengths]).astype(np.int32))
-        flat = pa.array(np.frombuffer(b"".join(out), "<i4"))
-        return pa.ListArray.from_arrays(offsets, flat, mask=texts.is_null())
-
-    udf = F.arrow_udf(encode, "array<int>").asNondeterministic()  # so that no plan runs it twice
-    return lambda text: udf((F.col(text) if isinstance(text, str) else text).cast("binary"))
+        decoding = model.decoding()
+        rest: dict[str, bytes] = {}
+        for batch in batches:
+            first = 0
+            for words in word_portions(batch["text"]):
+                used = set().union(*words).difference(table)
+                new = used.difference(rest)
+                if len(rest) + len(new) > KNOWN_WORDS:
+                    rest.clear()
+                    new = used
+                for word, pieces in model.cut(new):
+                    rest[word] = np.array(model.number(pieces), "<i4").tobytes()
+                ids = [np.frombuffer(b"".join([table.get(w) or rest[w] for w in text]), "<i4") for text in words]
+                rows = batch.slice(first, len(words))
+                first += len(words)
+                restored = [decode(i.tolist(), decoding) == (t.as_py() or b"") for i, t in zip(ids, rows["text"])]
+                offsets = pa.array(np.cumsum([0, *map(len, ids)]).astype(np.int32))
+                lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.empty(0, np.int32), *ids])), mask=rows["text"].is_null())
+                yield pa.RecordBatch.from_arrays([rows["id"], lists, pa.array(restored, pa.bool_())], ["id", "piece_ids", "restored"])
+
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    encoded = rows.mapInArrow(run, f"id {docs.schema[id_col].dataType.simpleString()}, piece_ids array<int>, restored boolean")
+    return encoded.select(F.col("id").alias(id_col), "piece_ids", F.size("piece_ids").alias("n_tokens"), "restored")
+
+
+def decode(ids: list[int], decoding: list[bytes]) -> bytes:
+    """The UTF-8 text of some piece ids, without the space that encoding puts before it."""
+    return b"".join([decoding[i] for i in ids])[1:]
 
 
 def decoder(spark: SparkSession, model_path: str) -> Callable[[str | Column], Column]:
-    """A column function from piece ids back to texts. Null gives null; unknown ids give nothing."""
+    """A column function from piece ids back to texts. Null gives null."""
     shared = spark.sparkContext.broadcast(load_pieces(model_path).decoding())
 
-    def decode(ids: pa.Array) -> pa.Array:
-        table = dict(enumerate(shared.value))
-        texts = (b"".join([table.get(i, b"") for i in row.values.to_numpy().tolist()])[1:] if row.is_valid else None for row in ids)
+    def run(rows: pa.Array) -> pa.Array:
+        texts = (decode(row.values.to_pylist(), shared.value) if row.is_valid else None for row in rows)
         return pa.array([t if t is None else t.decode("utf-8", "replace") for t in texts], pa.string())
 
-    return F.arrow_udf(decode, "string")
+    return F.arrow_udf(run, "string")

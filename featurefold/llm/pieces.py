@@ -23,7 +23,7 @@ SPACE = "▁"
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 UNIGRAM, BPE = 1, 2
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
-KNOWN_NEIGHBOURS = 500_000  # that a task remembers before it starts afresh
+KNOWN_NEIGHBOURS = 300_000  # that a task remembers before it starts afresh
 PORTION_CHARS = 1 << 21
 
 

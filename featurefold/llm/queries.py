@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurefold.llm.encoding import decoder, encoder
+from featurefold.llm.encoding import encode_texts
 from featurefold.llm.exact_dedup import exact_duplicates
 from featurefold.llm.language_id import fit_languages, predict_languages
 from featurefold.llm.line_dedup import remove_repeated_lines
@@ -89,13 +89,6 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return count_tokens(documents(spark, folder), tokenizer_model())
 
 
-def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
-    """``doc_id, piece_ids, n_tokens, restored``, the last telling whether decoding gives the text back."""
-    encode, decode = encoder(docs, model_path), decoder(docs.sparkSession, model_path)
-    encoded = docs.select("doc_id", "text", encode("text").alias("piece_ids"))
-    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_tokens"), decode("piece_ids").eqNullSafe(F.col("text")).alias("restored"))
-
-
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as piece ids."""
     return encode_texts(documents(spark, folder), tokenizer_model())
