@@ -27,6 +27,7 @@ from featurefold.session import scratch_path
 
 FILE_BYTES = 1 << 30  # a task begins a new file beyond it
 RANGE_BYTES = 8 << 20  # of a file that one task group reads at most, but for a longer record
+TASK_BYTES = 128 << 20
 GAP_BYTES = 64 << 10  # between records that are still fetched together
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -163,7 +164,10 @@ def read_records(index: DataFrame, folder: str, payloads: bool = True) -> DataFr
                 ["page", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"])
 
     part = F.expr(f"offset div {RANGE_BYTES}")
-    ordered = index.select("page", "file", "offset", "length").repartition("file", part).sortWithinPartitions("file", "offset")
+    # index rows are small, so tasks are numbered by the bytes they will fetch
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES)
+    ordered = index.select("page", "file", "offset", "length").repartition(tasks, "file", part).sortWithinPartitions("file", "offset")
     kind = index.schema["page"].dataType.simpleString()
     read = ordered.mapInArrow(
         run, f"page {kind}, url string, record_type string, refers_to string, payload_bytes long, payload_digest string, payload binary")
