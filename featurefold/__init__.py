@@ -10,7 +10,6 @@ Subpackages:
 - ``operators``: DataFrame operators (encoders, group statistics, ranks, folds, term vectors,
   models, evaluation, feature importance) and the distributed running-sum primitive they share.
 - ``plans``: the campaign jobs that wire the operators to the campaign tables.
-- ``streaming``: reserved; the jobs are batch jobs (time-ordered folds are batch splitters).
 """
 
 __version__ = "0.1.0"

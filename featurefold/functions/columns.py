@@ -26,7 +26,7 @@ RANGE_COLUMNS = [
 
 def goal_bounds(goal: Column) -> tuple[Column, Column]:
     """Lower and upper bound of a range text such as ``8001-9000`` or ``100000+``; null if malformed."""
-    text = F.trim(goal)
+    text = F.btrim(goal, F.lit(" \t\n\x0b\f\r"))
     is_range = text.rlike(RANGE_PATTERN)
     top = text == F.lit(GOAL_TOP_TEXT)
     lo = F.when(top, F.lit(GOAL_TOP_VALUE).cast("bigint")).when(

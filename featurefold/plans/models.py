@@ -280,7 +280,7 @@ IMPORTANCE_K, IMPORTANCE_SEED = 10, 2021
 
 
 def tree_importance(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-fold gain importance (MLlib's normalised gain shares) of every feature over 10 folds."""
+    """Per-fold gain importance of every feature over 10 folds: the total gain of its splits."""
     table = model_table(spark, folder, extra_text_stats=True, bins=True)
     names = feature_names(True, True)
     train, _ = _split(table)
@@ -290,7 +290,7 @@ def tree_importance(spark: SparkSession, folder: str) -> DataFrame:
     for f in range(IMPORTANCE_K):
         fit_rows = base.where(F.col("fold") != f)
         model = M.feature_pipeline(names, M.gbt_classifier(seed=IMPORTANCE_SEED, maxIter=30)).fit(fit_rows)
-        imp = model.stages[-1].featureImportances.toArray()
+        imp = M.total_gains(model.stages[-1], len(names))
         rows += [(c, f, float(v)) for c, v in zip(names, imp)]
     return spark.createDataFrame(rows, "column string, fold int, feature_importance double")
 

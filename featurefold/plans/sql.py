@@ -18,12 +18,12 @@ camp AS (
 GOAL_BOUNDS = """
 goal_parsed AS (
   SELECT *,
-    CASE WHEN trim(goal) = '100000+' THEN 100000::BIGINT
-         WHEN regexp_full_match(trim(goal), '[0-9]+-[0-9]+')
-         THEN TRY_CAST(split_part(trim(goal), '-', 1) AS BIGINT) END AS lo_raw,
-    CASE WHEN trim(goal) = '100000+' THEN 100000::BIGINT
-         WHEN regexp_full_match(trim(goal), '[0-9]+-[0-9]+')
-         THEN TRY_CAST(split_part(trim(goal), '-', 2) AS BIGINT) END AS hi_raw
+    CASE WHEN trim(goal, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ') = '100000+' THEN 100000::BIGINT
+         WHEN regexp_full_match(trim(goal, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' '), '[0-9]+-[0-9]+')
+         THEN TRY_CAST(split_part(trim(goal, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' '), '-', 1) AS BIGINT) END AS lo_raw,
+    CASE WHEN trim(goal, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ') = '100000+' THEN 100000::BIGINT
+         WHEN regexp_full_match(trim(goal, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' '), '[0-9]+-[0-9]+')
+         THEN TRY_CAST(split_part(trim(goal, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' '), '-', 2) AS BIGINT) END AS hi_raw
   FROM camp
 ),
 goal_ranges AS (

@@ -74,12 +74,15 @@ def keep_punctuation_preset(text: Column, words: list[str]) -> Column:
 
 
 def text_only_preset(text: Column, words: list[str]) -> Column:
-    """As the keep-punctuation preset, with punctuation blanked and accents folded after digits."""
+    """As the keep-punctuation preset, with punctuation blanked and accents folded after digits.
+
+    Folding turns full-width marks into ASCII ones, so punctuation is blanked once more after it.
+    """
     t = T.filled(text)
     t = T.lowercase(T.strip_html(t))
     t = T.blank_digits(t)
     t = T.blank_punctuation(t)
-    t = X.fold_diacritics(t)
+    t = T.blank_punctuation(X.fold_diacritics(t))
     t = T.remove_stopwords(t, words)
     return T.collapse_whitespace(t)
 
@@ -106,7 +109,7 @@ def clean_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tag_sequence(spark: SparkSession, folder: str) -> DataFrame:
-    return pages(spark, folder).select("id", "split", T.tag_sequence(F.col(PAGE)).alias("text"))
+    return S.campaigns(spark, folder, [T.tag_sequence(F.col(PAGE)).alias("text")])
 
 
 _WS = T.WHITESPACE_CLASS
@@ -123,7 +126,7 @@ FROM camp
 
 def text_stats(spark: SparkSession, folder: str) -> DataFrame:
     cols = T.text_stat_columns(F.col(PAGE), f"{PAGE}_")
-    return pages(spark, folder).select("id", "split", *[c.alias(n) for n, c in cols.items()])
+    return S.campaigns(spark, folder, [c.alias(n) for n, c in cols.items()])
 
 
 def _count_sql(expr: str, pattern: str) -> str:
@@ -147,7 +150,7 @@ FROM camp
 
 def script_stats(spark: SparkSession, folder: str) -> DataFrame:
     cols = T.script_stat_columns(F.col(PAGE), f"{PAGE}_lang_")
-    return pages(spark, folder).select("id", "split", *[c.alias(n) for n, c in cols.items()])
+    return S.campaigns(spark, folder, [c.alias(n) for n, c in cols.items()])
 
 
 _JA = T.JAPANESE
@@ -163,7 +166,7 @@ FROM camp
 
 def html_stats(spark: SparkSession, folder: str) -> DataFrame:
     cols = T.html_stat_columns(F.col(PAGE))
-    return pages(spark, folder).select("id", "split", *[c.alias(n) for n, c in cols.items()])
+    return S.campaigns(spark, folder, [c.alias(n) for n, c in cols.items()])
 
 
 _MARKUP = f"regexp_replace({_T}, '{T.NON_MARKUP}', '', 'g')"

@@ -83,13 +83,9 @@ def test_stem_texts_keeps_order_and_nulls(spark):
     assert got == {1: "run cat run", 2: "", 3: None, 4: "日本 is"}
 
 
-def test_only_text_preset_punctuation_comes_only_from_folding(spark, sf):
-    # Punctuation is blanked before accents are folded, so the only ASCII punctuation left is
-    # what compatibility forms such as full-width marks fold into.
-    rows = P.pages(spark, sf)
-    out = P.clean_pages(rows, "only_text", stem=False).join(rows, ["split", "id"])
-    punct = out.where(F.col("text").rlike(r"[!-/:-@\[-`{-~]"))
-    assert punct.where(~F.col("html_content").rlike("[\uFF01-\uFF5E]")).count() == 0
+def test_only_text_preset_leaves_no_punctuation(spark, sf):
+    out = P.clean_pages(P.pages(spark, sf), "only_text", stem=False)
+    assert out.where(F.col("text").rlike(r"[!-/:-@\[-`{-~]")).count() == 0
     assert out.where(F.col("text").contains("  ")).count() == 0
 
 
