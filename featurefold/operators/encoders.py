@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurefold.operators.groups import unique_names
-
 from featurefold.operators.positions import positions
+from featurefold.session import stable
 
 
 def _long(df: DataFrame, cols: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
@@ -28,6 +28,7 @@ def _long(df: DataFrame, cols: Sequence[str], extra: Sequence[str] = ()) -> Data
 def _attach(rows: DataFrame, lookup: DataFrame, cols: Sequence[str], prefix: str, default) -> DataFrame:
     """Join each column's codes (``name``, ``value``, ``code``) to the rows, null-safe on value."""
     out = rows
+    lookup = stable(lookup)  # fitted once, not once for each column
     for c in cols:
         lk = lookup.where(F.col("name") == c).select(
             F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"{prefix}{c}"))

@@ -83,7 +83,7 @@ def term_counts(df: DataFrame, keys: Sequence[str], tokens: Column) -> DataFrame
 
 
 def tfidf(counts: DataFrame, keys: Sequence[str], n_docs: int) -> DataFrame:
-    """``(keys..., term, weight)``: tf * (ln((1+n)/(1+df)) + 1), scaled to unit length per document.
+    """The counts with ``weight``: tf * (ln((1+n)/(1+df)) + 1), scaled to unit length per document.
 
     Document frequencies come from one aggregation over the long counts and are joined back by
     term; the per-document norm is a window over one document's terms.
@@ -93,7 +93,7 @@ def tfidf(counts: DataFrame, keys: Sequence[str], n_docs: int) -> DataFrame:
     idf = F.log((F.lit(1.0) + F.lit(float(n_docs))) / (F.lit(1.0) + F.col("_df"))) + F.lit(1.0)
     raw = counts.join(dfreq, "term").withColumn("_w", F.col("count").cast("double") * idf)
     norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy(*keys)))
-    return raw.select(*keys, "term", (F.col("_w") / norm).alias("weight"))
+    return raw.select(*counts.columns, (F.col("_w") / norm).alias("weight"))
 
 
 # ---------------------------------------------------------------- truncated SVD

@@ -250,6 +250,13 @@ SELECT id, split, term, w / sqrt(sum(w * w) OVER (PARTITION BY id, split)) AS we
 """
 
 
+def cleaner_term_vectors(spark: SparkSession, folder: str, cleaner: Callable[[Column], Column] = T.tag_sequence) -> DataFrame:
+    """Counts and TF-IDF weights of each page's terms after a user's own cleaner (by default: its markup)."""
+    rows = pages(spark, folder)
+    terms = F.when(F.col(PAGE).isNotNull(), T.words(F.lower(cleaner(F.col(PAGE)))))
+    return _tfidf_of(rows, terms).select("id", "split", "term", "count", "weight")
+
+
 def _svd_of(rows: DataFrame, long: DataFrame, value: str, k: int) -> DataFrame:
     comps = X.svd_components(long.select("id", "term", value), "id", value, k, docs=rows)
     return rows.select("id", "split").join(comps, "id", "left")

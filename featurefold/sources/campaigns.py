@@ -167,6 +167,7 @@ CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # How files written here mark a missing value, so that an empty text stays an empty text.
 NULL_MARK = "\\N"
 
+
 def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True,
              null_value: str = "") -> DataFrame:
     """Read campaign CSV files with a fixed schema.
@@ -205,3 +206,33 @@ def read_test_csv(spark: SparkSession, path: str, null_value: str = "") -> DataF
 def read_template_csv(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
     """The submission template has no header: its columns are id and a placeholder label."""
     return read_csv(spark, path, TEMPLATE_SCHEMA, header=False, null_value=null_value)
+
+
+#: Columns of the delivered CSV files by kind, in file order, and whether they begin with a header.
+DELIVERED = {
+    "train": ("id goal country duration category1 category2 html_content state", True),
+    "test": ("id goal country duration category1 category2 html_content", True),
+    "template": ("id state", False),
+}
+
+
+def write_delivered_files(files: DataFrame, path: str) -> None:
+    """Write each row's ``content`` to a CSV file of its own below ``path``, by ``kind`` and ``file_id``.
+
+    Files end with a line break; one is added where a text has none.
+    """
+    body = F.when(F.endswith("content", F.lit("\n")), F.expr("left(content, length(content) - 1)")).otherwise(F.col("content"))
+    files.select("kind", "file_id", body.alias("value")).write.partitionBy("kind", "file_id").text(path)
+
+
+def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of the files, with the ``kind`` of its file and nulls for columns that kind lacks."""
+    types = {f.name: f for f in TRAIN_SCHEMA}
+    keys = [StructField("kind", StringType()), StructField("file_id", LongType())]
+    every = DELIVERED["train"][0].split()
+    parts = []
+    for kind, (names, header) in DELIVERED.items():
+        schema = StructType([types[n] for n in names.split()] + keys)
+        parts.append(read_csv(spark, path, schema, header=header).where(F.col("kind") == kind))
+    stacked = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    return stacked.select("kind", *every)
