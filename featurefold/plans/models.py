@@ -120,16 +120,24 @@ def logistic_classify(spark: SparkSession, folder: str) -> DataFrame:
 RIDGE_FEATURES = {"goal_mean_k": ("goal_mean", 1000.0), "duration_d": ("duration", 1.0)}
 
 
+def ridge_rows(rows: DataFrame) -> DataFrame:
+    """``(id, split, label)`` and the features of the ridge regression, from campaigns with their goal."""
+    return C.with_range_features(rows).select(
+        "id", "split", F.col("state").cast("double").alias("label"),
+        *[(F.col(c).cast("double") / F.lit(d)).alias(n) for n, (c, d) in RIDGE_FEATURES.items()])
+
+
+def fit_ridge(train: DataFrame) -> PipelineModel:
+    """The ridge regression (alpha = 1) of complete, labelled rows."""
+    stats = train.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop("label").alias("sd")).first()
+    return M.feature_pipeline(list(RIDGE_FEATURES), M.ridge(stats["n"], stats["sd"]), impute=False).fit(train)
+
+
 def ridge_regress(spark: SparkSession, folder: str) -> DataFrame:
     """Ridge regression (alpha = 1) of the label on goal midpoint in thousands and duration."""
-    rows = C.with_range_features(S.campaigns(spark, folder, ["goal", "duration", "state"]))
-    table = rows.select("id", "split", F.col("state").cast("double").alias("label"),
-                        *[(F.col(c).cast("double") / F.lit(d)).alias(n) for n, (c, d) in RIDGE_FEATURES.items()])
     cols = list(RIDGE_FEATURES)
-    train, test = _split(table)
-    train = train.dropna(subset=cols).cache()
-    stats = train.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop("label").alias("sd")).first()
-    model = M.feature_pipeline(cols, M.ridge(stats["n"], stats["sd"]), impute=False).fit(train)
+    train, test = _split(ridge_rows(S.campaigns(spark, folder, ["goal", "duration", "state"])))
+    model = fit_ridge(train.dropna(subset=cols).cache())
     complete = F.col(cols[0]).isNotNull() & F.col(cols[1]).isNotNull()
     scored = M.score_with(model, test.where(complete), kind="prediction")
     return test.select("id").join(scored, "id", "left").withColumnRenamed("score", "prediction")
