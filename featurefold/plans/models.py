@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +14,7 @@ from featurefold.operators import encoders as E
 from featurefold.operators import evaluation as V
 from featurefold.operators import folds as K
 from featurefold.operators import models as M
-from featurefold.session import scratch_path
+from featurefold.session import scratch_path, stable
 from featurefold.sources import campaigns as S
 
 MODEL_FEATURES = ["goal_min", "goal_max", "duration", "CE_country", "CE_category1",
@@ -45,6 +44,7 @@ def model_table(spark: SparkSession, folder: str, extra_text_stats: bool = False
 
 
 PAGE = "html_content"
+ROWS_PER_TASK = 100_000
 
 
 def feature_names(extra_text_stats: bool = False, bins: bool = False) -> list[str]:
@@ -72,28 +72,24 @@ def _with_holdout(train: DataFrame, seed: int = 2021) -> DataFrame:
 # ---------------------------------------------------------------- single models
 
 
-def gbt_classify(spark: SparkSession, folder: str) -> DataFrame:
-    """Boosted trees with a held-out fifth for early stopping; success probability per test id."""
-    train, test = _split(model_table(spark, folder))
-    train = _with_holdout(train)
-    model = M.feature_pipeline(MODEL_FEATURES, M.gbt_classifier(validation="is_valid")).fit(train)
-    return M.score_with(model, test)
+def _boosted(train: DataFrame, learner) -> PipelineModel:
+    """Boosted trees of four fifths of the rows; the held-out fifth says when to stop."""
+    # a boosting round is several short jobs, so small tables should not be spread over many tasks
+    rows = stable(_with_holdout(train).select("id", "label", "is_valid", *MODEL_FEATURES))
+    rows = rows.coalesce(-(-max(1, rows.count()) // ROWS_PER_TASK))
+    return M.fit_boosted(MODEL_FEATURES, learner, rows.where(~F.col("is_valid")), rows.where("is_valid"))
 
 
-def holdout_auc(spark: SparkSession, folder: str) -> float:
-    """Area under the ROC curve of the boosted-tree classifier on its held-out training fifth."""
-    train, _ = _split(model_table(spark, folder))
-    train = _with_holdout(train)
-    model = M.feature_pipeline(MODEL_FEATURES, M.gbt_classifier(validation="is_valid")).fit(train)
-    scored = model.transform(train.where("is_valid"))
-    return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
+def gbt_classify(spark: SparkSession, folder: str) -> DataFrame:
+    """Success probability per test id, by boosted trees that stop after 100 rounds without gain."""
+    train, test = _split(model_table(spark, folder))
+    return M.score_with(_boosted(train, M.gbt_classifier()), test)
 
 
 def gbt_regress(spark: SparkSession, folder: str) -> DataFrame:
+    """The label as a number, predicted per test id by boosted trees with squared loss."""
     train, test = _split(model_table(spark, folder))
-    train = _with_holdout(train)
-    model = M.feature_pipeline(MODEL_FEATURES, M.gbt_regressor(validation="is_valid")).fit(train)
-    return M.score_with(model, test, kind="prediction").withColumnRenamed("score", "prediction")
+    return M.score_with(_boosted(train, M.gbt_regressor()), test, kind="prediction").withColumnRenamed("score", "prediction")
 
 
 LOGISTIC_FEATURES = {"goal_min_k": ("goal_min", 1000.0), "goal_max_k": ("goal_max", 1000.0), "duration_m": ("duration", 30.0)}
@@ -234,22 +230,20 @@ def stratified_folds(train: DataFrame, seeds, k: int) -> DataFrame:
     return K.stratified_kfold(lab, k, seeds).select("id", "seed", "fold")
 
 
-def out_of_fold(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Out-of-fold boosted-tree scores for 2 seeds by 5 stratified folds; models and scores stored.
+def out_of_fold(spark: SparkSession, folder: str, out_dir: str | None = None, rounds: int = 20) -> DataFrame:
+    """Out-of-fold scores of ``rounds`` boosted trees for 2 seeds by 5 stratified folds; all stored.
 
     The scores are written partitioned by seed and fold and read back, so the returned table is
     the stored one.
     """
     train, _ = _split(model_table(spark, folder))
     folds = stratified_folds(train, OOF_SEEDS, OOF_K)
-    # early stopping watches a hashed fifth of each fold's own training rows, never the scored fold
-    train = _with_holdout(train)
     out_dir = out_dir or scratch_path(spark, "out_of_fold")
 
     def save(seed, fold, model):
         model.write().overwrite().save(os.path.join(out_dir, "models", f"seed={seed}", f"fold={fold}"))
 
-    scores = M.cross_validate(train, MODEL_FEATURES, lambda s, f: M.gbt_classifier(seed=s, validation="is_valid"), folds,
+    scores = M.cross_validate(train, MODEL_FEATURES, lambda s, f: M.gbt_classifier(seed=s, stepSize=0.1, maxIter=rounds), folds,
                               OOF_SEEDS, OOF_K, on_model=save)
     path = os.path.join(out_dir, "scores")
     scores.write.mode("overwrite").partitionBy("seed", "fold").parquet(path)
