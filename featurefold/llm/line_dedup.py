@@ -6,8 +6,10 @@ names of the first ``k`` lines here and ``k`` lines on. Suffixes with the same n
 the suffix array in which the longest common prefix has at least that length, so the places in such an
 interval are the copies of one line run, and the first of them stays.
 
-Doubling ends at the length at which every run has enough words to count: any longer repeated run is
-made up of such runs that overlap, so removing these removes it whole.
+Doubling ends at the length at which every run has enough words to count. A longer repeated run is made
+up of the shortest runs with enough words that begin at its lines and those that end at its lines: where
+too few words follow for a run to begin, as at a short last line, one that ends there holds the line. So
+removing the runs of both kinds removes it whole.
 """
 
 from __future__ import annotations
@@ -23,10 +25,11 @@ SPACES = " \t\n\x0b\x0c\r"
 
 
 def line_runs(docs: DataFrame, min_words: int) -> DataFrame:
-    """``(id, line, until, name)``: from each line on, the shortest run that holds ``min_words`` words.
+    """``(id, line, until, name)``: the shortest runs with ``min_words`` words that begin or end at each line.
 
-    ``line`` and ``until`` are the numbers of its first and last line. Equal runs have equal names.
-    Lines after which the text has too few words left begin no run.
+    ``line`` and ``until`` are the numbers of the first and last line. Equal runs have equal names, and a
+    run that is the shortest from both sides is there once. Lines after which the text has too few words
+    left begin no run, and lines before which it has too few end none.
     """
     lines = docs.where("id is not null").select("id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     trimmed = F.btrim("content", F.lit(SPACES))
@@ -41,13 +44,21 @@ def line_runs(docs: DataFrame, min_words: int) -> DataFrame:
         further = F.lead(f"name{length}", length).over(order)
         lines = lines.withColumn(f"name{2 * length}", F.when(further.isNotNull(), F.xxhash64(f"name{length}", further)))
         length *= 2
-    runs = []
+    begun, ended = [], []
     for size in range(1, min_words + 1):
         half = 1 << (size.bit_length() - 1)
         words = F.lead("total", size - 1).over(order) - F.col("total") + F.col("words")
         name = F.xxhash64(f"name{half}", F.lead(f"name{half}", size - half).over(order), F.lit(size))
-        runs.append(F.when(words >= min_words, F.struct(F.lead("line", size - 1).over(order).alias("until"), name.alias("name"))))
-    return lines.select("id", "line", F.coalesce(*runs).alias("run")).where("run is not null").select("id", "line", "run.*")
+        begun.append(F.when(words >= min_words, F.struct("line", F.lead("line", size - 1).over(order).alias("until"), name.alias("name"))))
+
+        words = F.col("total") - F.lag("total", size - 1).over(order) + F.lag("words", size - 1).over(order)
+        name = F.xxhash64(F.lag(f"name{half}", size - 1).over(order), F.lag(f"name{half}", half - 1).over(order), F.lit(size))
+        run = F.struct(F.lag("line", size - 1).over(order).alias("line"), F.col("line").alias("until"), name.alias("name"))
+        # with too few words before its last line, the run is also the shortest from its first line on
+        ended.append(F.when(words >= min_words, F.struct((words - F.col("words") >= min_words).alias("new"), run.alias("run"))))
+    end = F.coalesce(*ended)
+    both = lines.select("id", F.coalesce(*begun).alias("begun"), F.when(end["new"], end["run"]).alias("ended"))
+    return both.select("id", F.inline(F.array_compact(F.array("begun", "ended"))))
 
 
 def repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:

@@ -123,6 +123,31 @@ def test_repeated_lines(spark):
         0: texts[0], 1: "\nz", 2: texts[2], 3: "no\nyes", 4: "\n".join(["s"] * 5), 5: "", 6: None, 7: "", 8: texts[8], None: line}
 
 
+def test_short_last_line_goes_with_its_run(spark):
+    line = "a line of six words here"
+    texts = [f"{line}\nend", f"{line}\nend", f"no\n{line}\n\nend\nyes", "another line of six words here\nend"]
+    cut = remove_repeated_lines(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in cut.collect()} == {0: texts[0], 1: "", 2: "no\nyes", 3: texts[3]}
+
+
+def test_repeated_runs_of_every_length(spark):
+    draw = random.Random(5)
+    lines = ["a", "b", "c d", "e f g", "h i j k", "l m n o p", "q r s t u v w"]
+    texts = [draw.choices(lines, k=draw.randint(1, 12)) for _ in range(60)]
+    first, want = {}, {}
+    for i, text in enumerate(texts):
+        gone = set()
+        for a in range(len(text)):
+            for b in range(a + 1, len(text) + 1):
+                if len(" ".join(text[a:b]).split()) >= 5:
+                    doc, until = first.setdefault(tuple(text[a:b]), (i, b))
+                    if doc < i or a >= until:
+                        gone.update(range(a, b))
+        want[i] = "\n".join(x for k, x in enumerate(text) if k not in gone)
+    cut = remove_repeated_lines(spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate(texts)], "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in cut.collect()} == want
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for operator in (exact_duplicates, near_duplicates, keep_one_of_each, remove_repeated_passages, remove_repeated_lines):
