@@ -109,8 +109,8 @@ def svd_components(
     """``(key, components)``: each document's row of X times the top-k right singular vectors.
 
     ``matrix`` is the long form ``(key, term, value)`` of an uncentred document-term matrix X; the
-    decomposition is the randomized truncated SVD of :mod:`featurefold.operators.svd` (5 power
-    iterations, 10 extra columns). Documents in ``docs`` without terms get zeros.
+    decomposition is the randomized truncated SVD of :mod:`featurefold.operators.svd` (10
+    extra columns). Documents in ``docs`` without terms get zeros.
     """
     return randomized_svd(matrix, key, value, k, docs=docs)
 
