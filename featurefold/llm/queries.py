@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from featurefold.llm.encoding import encode_texts
 from featurefold.llm.exact_dedup import exact_duplicates
 from featurefold.llm.language_id import fit_languages, predict_languages
+from featurefold.llm.lexical_search import search_texts
 from featurefold.llm.line_dedup import remove_repeated_lines
+from featurefold.llm.minhash import near_duplicates as similar_texts
 from featurefold.llm.mixing import mix_sources
+from featurefold.llm.phrases import collocations
 from featurefold.llm.quality import passes, quality_ledger
 from featurefold.llm.simhash import near_duplicates
 from featurefold.llm.substring_dedup import remove_repeated_passages
@@ -100,3 +103,18 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = scratch_path(spark, "archives")
     records = read_records(write_archives(pages, archives, min_bytes=0), archives, payloads=False)
     return records.select(F.col("page").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their two-word shingles, and the one that stays of each."""
+    return similar_texts(documents(spark, folder), shingle=2, percent=80)
+
+
+def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best: where a benchmark may have leaked into the corpus."""
+    return search_texts(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), k=20)
+
+
+def fixed_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases whose words attract each other most."""
+    return collocations(documents(spark, folder), min_count=100, longest=5, top=2000)
