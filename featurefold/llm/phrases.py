@@ -47,6 +47,19 @@ def looked_up(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return table[(keys & np.uint64(len(table) - 1)).astype(np.int64)]
 
 
+def _packed(table: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """The slots of a table that hold something; what tasks are told is no larger than that."""
+    used = np.flatnonzero(table)
+    return len(table), used.astype(np.uint32), table[used]
+
+
+def _unpacked(packed: tuple[int, np.ndarray, np.ndarray]) -> np.ndarray:
+    size, used, values = packed
+    table = np.zeros(size, values.dtype)
+    table[used] = values
+    return table
+
+
 def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes], np.ndarray, np.ndarray]]:
     """``(group, words, their hashes, whether each is a word)`` of the texts of each group, some at a time."""
     for group in batch["group"].unique().to_pylist():
@@ -66,6 +79,7 @@ def _counts(since, scan: int, shards: int, longest: int):
     """``(key, length, start, n)``: occurrences of the phrases that are due in this scan."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opening = _unpacked(since.value)
         for batch in batches:
             for group, _, hashes, whole in _chunks(batch):
                 seed = xxh3_64_intdigest(group.encode())
@@ -80,7 +94,7 @@ def _counts(since, scan: int, shards: int, longest: int):
                     if length == longest:
                         break
                     # phrases one word longer, where those without the last and without the first word are frequent
-                    opened = looked_up(since.value, keys)
+                    opened = looked_up(opening, keys)
                     both = np.flatnonzero((at[1:] == at[:-1] + 1) & (opened[1:] > 0) & (opened[:-1] > 0))
                     start = np.max([opened[both], opened[both + 1], start[both], start[both + 1]], axis=0)
                     at = at[both]
@@ -95,16 +109,16 @@ def _named(frequent, longest: int):
     """``(key, group, phrase)`` of the phrases of two and more words whose slots are frequent."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = set()
+        known, often = set(), _unpacked(frequent.value)
         for batch in batches:
             for group, words, hashes, whole in _chunks(batch):
                 seed = xxh3_64_intdigest(group.encode())
                 at = np.flatnonzero(whole)
-                at = at[looked_up(frequent.value, phrase_keys(hashes, 1, seed)[at])]
+                at = at[looked_up(often, phrase_keys(hashes, 1, seed)[at])]
                 for length in range(2, longest + 1):
                     at = at[:-1][at[1:] == at[:-1] + 1]
                     keys = phrase_keys(hashes, length, seed)[at] if len(at) else np.empty(0, np.uint64)
-                    again = looked_up(frequent.value, keys)
+                    again = looked_up(often, keys)
                     at, keys = at[again], keys[again]
                     found, first = np.unique(keys, return_index=True)
                     rows = [(k, i) for k, i in zip(found.tolist(), at[first].tolist()) if k not in known]
@@ -153,13 +167,14 @@ def phrase_counts(texts: list[DataFrame], min_count: int, longest: int, slots: i
     counted, scan, last = None, 0, 1
     while scan < last + shards - 1:
         scan += 1
-        told = spark.sparkContext.broadcast(since)
+        told = spark.sparkContext.broadcast(_packed(since))
         found = texts[(scan - 1) % shards].mapInArrow(_counts(told, scan, shards, longest), "key long, length int, start int, n long")
         found = found if counted is None else found.union(counted)
         sums = found.groupBy("key").agg(F.max("length").alias("length"), F.max("start").alias("start"), F.sum("n").alias("n"))
         path = scratch_path(spark, f"phrases-{scan}")
         sums.where((F.col("n") >= min_count) | (F.col("start") + shards - 1 > scan)).write.parquet(path)
         counted = spark.read.parquet(path)
+        told.destroy()  # the counts are stored, nothing reads it again
         new = _slots_of(counted.where((F.col("n") >= min_count) & (F.col("length") < longest)), slots) & (since == 0)
         if new.any():
             since = np.where(new, np.uint8(scan + 1), since)
@@ -192,7 +207,7 @@ def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, top: i
 
     counts = phrase_counts([texts.where(F.col("shard") == s).drop("shard") for s in range(shards)], min_count, longest, slots)
     phrases = counts.where("length > 1").select("key", F.col("n").alias("a"))
-    told = spark.sparkContext.broadcast(_slots_of(counts, slots))
+    told = spark.sparkContext.broadcast(_packed(_slots_of(counts, slots)))
     named = texts.drop("shard").mapInArrow(_named(told, longest), "key long, group string, phrase binary").groupBy("key").agg(
         F.first("group").alias("group"), F.first("phrase").alias("phrase"))
     found = stable(named.join(phrases, "key").mapInArrow(
