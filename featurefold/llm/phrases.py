@@ -27,7 +27,8 @@ from featurefold.session import scratch_path, stable
 BREAK = b"\xff"  # stands between pieces; no UTF-8 text holds this byte
 #: A-Z in lower case, and the characters that end a piece as breaks.
 FOLDED = bytes(0xFF if c in b".,;:!?\n\x0b\x0c\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
-CHUNK_BYTES = 8 << 20
+#: Texts are cut into words so many at a time, or fewer if they are long.
+CHUNK_ROWS, CHUNK_BYTES = 1000, 2 << 20
 _SALT = 0xD6E8FEB86659FD93
 
 
@@ -62,17 +63,19 @@ def _unpacked(packed: tuple[int, np.ndarray, np.ndarray]) -> np.ndarray:
 
 def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes], np.ndarray, np.ndarray]]:
     """``(group, words, their hashes, whether each is a word)`` of the texts of each group, some at a time."""
-    for group in batch["group"].unique().to_pylist():
-        texts, size = [], 0
-        mine = batch.filter(pc.equal(batch["group"], group))["text"].to_pylist()
-        for i, text in enumerate(mine, 1):
-            texts.append(text)
-            size += len(text)
-            if size >= CHUNK_BYTES or i == len(mine):
-                words = tokens(texts)
-                hashes = word_hashes(words)
-                yield group, words, hashes, hashes != np.uint64(xxh3_64_intdigest(BREAK))
-                texts, size = [], 0
+    for at in range(0, batch.num_rows, CHUNK_ROWS):
+        part = batch.slice(at, CHUNK_ROWS)
+        for group in part["group"].unique().to_pylist():
+            texts, size = [], 0
+            mine = part["text"].filter(pc.equal(part["group"], group))
+            for i, text in enumerate(mine, 1):
+                texts.append(text.as_py())
+                size += len(texts[-1])
+                if size >= CHUNK_BYTES or i == len(mine):
+                    words = tokens(texts)
+                    hashes = word_hashes(words)
+                    yield group, words, hashes, hashes != np.uint64(xxh3_64_intdigest(BREAK))
+                    texts, size = [], 0
 
 
 def _counts(since, scan: int, shards: int, longest: int):
