@@ -13,10 +13,12 @@ for a full cycle as well: that costs rows, but every count that is reported is e
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -108,11 +110,12 @@ def _counts(since, scan: int, shards: int, longest: int):
     return run
 
 
-def _named(frequent, longest: int):
-    """``(key, group, phrase)`` of the phrases of two and more words whose slots are frequent."""
+def _named(frequent, wanted, share: int, longest: int):
+    """``(key, group, phrase)`` of the wanted phrases; a task names one in ``share`` of those it holds."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, often = set(), _unpacked(frequent.value)
+        often, names = _unpacked(frequent.value), _unpacked(wanted.value)
+        known, turn = set(), TaskContext.get().partitionId() % share
         for batch in batches:
             for group, words, hashes, whole in _chunks(batch):
                 seed = xxh3_64_intdigest(group.encode())
@@ -120,11 +123,14 @@ def _named(frequent, longest: int):
                 at = at[looked_up(often, phrase_keys(hashes, 1, seed)[at])]
                 for length in range(2, longest + 1):
                     at = at[:-1][at[1:] == at[:-1] + 1]
-                    keys = phrase_keys(hashes, length, seed)[at] if len(at) else np.empty(0, np.uint64)
+                    if not len(at):
+                        break
+                    keys = phrase_keys(hashes, length, seed)[at]
                     again = looked_up(often, keys)
                     at, keys = at[again], keys[again]
-                    found, first = np.unique(keys, return_index=True)
-                    rows = [(k, i) for k, i in zip(found.tolist(), at[first].tolist()) if k not in known]
+                    mine = np.flatnonzero(looked_up(names, keys) & ((keys >> np.uint64(40)) % np.uint64(share) == turn))
+                    found, first = np.unique(keys[mine], return_index=True)
+                    rows = [(k, i) for k, i in zip(found.tolist(), at[mine][first].tolist()) if k not in known]
                     if len(known) < 500_000:  # only saves rows: the same phrase may be named again
                         known.update(k for k, _ in rows)
                     phrases = [b" ".join(words[i : i + length]) for _, i in rows]
@@ -185,6 +191,26 @@ def phrase_counts(texts: list[DataFrame], min_count: int, longest: int, slots: i
     return counted.select("key", "length", "n")
 
 
+def named_phrases(texts: list[DataFrame], counts: DataFrame, longest: int, slots: int) -> DataFrame:
+    """``(key, group, phrase, a)``: the words of every counted phrase of two and more.
+
+    A frequent phrase stands in many texts. In the first shard each task names a quarter of those it
+    holds, and further shards are read only as long as a phrase has no name.
+    """
+    spark = texts[0].sparkSession
+    often = spark.sparkContext.broadcast(_packed(_slots_of(counts, slots)))
+    missing = counts.where("length > 1").select("key", F.col("n").alias("a"))
+    found, scan = [], 0
+    while scan == 0 or not missing.isEmpty():
+        wanted = spark.sparkContext.broadcast(_packed(_slots_of(missing, slots)))
+        named = texts[scan % len(texts)].mapInArrow(_named(often, wanted, 1 if scan else 4, longest), "key long, group string, phrase binary")
+        named = named.groupBy("key").agg(F.first("group").alias("group"), F.first("phrase").alias("phrase"))
+        found.append(stable(named.join(missing, "key")))
+        missing = stable(missing.join(found[-1].select("key"), "key", "left_anti"))
+        scan += 1
+    return reduce(DataFrame.union, found)
+
+
 def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, top: int = 2000, shards: int = 4, slots: int = 1 << 24,
                  text_col: str = "text", group_col: str = "lang", missing_group: str = "und") -> DataFrame:
     """``group, rank, phrase, a, l, r, n, score``: each group's ``top`` phrases by how much their words attract each other.
@@ -208,12 +234,9 @@ def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, top: i
     totals = stored.groupBy("group").agg(F.sum(words.cast("long")).alias("n"))
     texts = stored.select("group", F.col("text").cast("binary").alias("text"), "shard")
 
-    counts = phrase_counts([texts.where(F.col("shard") == s).drop("shard") for s in range(shards)], min_count, longest, slots)
-    phrases = counts.where("length > 1").select("key", F.col("n").alias("a"))
-    told = spark.sparkContext.broadcast(_packed(_slots_of(counts, slots)))
-    named = texts.drop("shard").mapInArrow(_named(told, longest), "key long, group string, phrase binary").groupBy("key").agg(
-        F.first("group").alias("group"), F.first("phrase").alias("phrase"))
-    found = stable(named.join(phrases, "key").mapInArrow(
+    shard_texts = [texts.where(F.col("shard") == s).drop("shard") for s in range(shards)]
+    counts = phrase_counts(shard_texts, min_count, longest, slots)
+    found = stable(named_phrases(shard_texts, counts, longest, slots).mapInArrow(
         _parts, "key long, group string, phrase binary, a long, cuts array<struct<k:int,first:long,rest:long>>, inner array<long>"))
 
     absorbed = found.select("a", F.explode("inner").alias("key")).groupBy("key").agg(F.max("a").alias("longer"))
