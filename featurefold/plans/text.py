@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.ml import Estimator, Pipeline, Transformer
 from pyspark.ml.feature import IDF, PCA, HashingTF, StopWordsRemover
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from featurefold.functions import text as T
 from featurefold.operators import text as X
 from featurefold.plans.sql import DISTINCT_CAMPAIGNS, with_ctes
+from featurefold.session import side_by_side, stored
 from featurefold.sources import campaigns as S
 
 PAGE = "html_content"
@@ -100,6 +102,16 @@ def clean_pages(rows: DataFrame, preset: str, words: list[str] | None = None, st
     return X.stem_texts(cleaned, "id", "text", "text").select("id", "split", "text") if stem else cleaned
 
 
+def cleaned_pages(rows: DataFrame) -> dict[str, DataFrame]:
+    """The pages after every preset, each stored once for all jobs that read it."""
+    words = english_stopwords()
+
+    def cleaned(preset: str) -> DataFrame:
+        return stored(clean_pages(rows, preset, words), f"pages_{preset}")
+
+    return side_by_side({preset: partial(cleaned, preset) for preset in PRESETS})
+
+
 def clean_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Both cleaning presets, one row per (split, id, preset)."""
     rows = pages(spark, folder)
@@ -183,10 +195,10 @@ FROM s
 """
 
 
-def text_stat_block(rows: DataFrame) -> DataFrame:
+def text_stat_block(rows: DataFrame, cleaned: DataFrame | None = None) -> DataFrame:
     """``(id, split, ...)``: text, script and tag statistics of the raw page, and text statistics
-    after the HTML-removing cleaning preset."""
-    cleaned = clean_pages(rows, "removed_html_tags").withColumnRenamed("text", "_clean")
+    after the HTML-removing cleaning preset, whose pages may be given as ``cleaned``."""
+    cleaned = (cleaned if cleaned is not None else clean_pages(rows, "removed_html_tags")).withColumnRenamed("text", "_clean")
     both = rows.join(cleaned, ["split", "id"], "left")
     raw = T.text_stat_columns(F.col(PAGE), f"{PAGE}_")
     clean = T.text_stat_columns(F.col("_clean"), f"{PAGE}removed_html_tags_")
@@ -277,17 +289,14 @@ def text_reduce_twice(spark: SparkSession, folder: str, k: int = 64) -> DataFram
     return comps.select("id", "split", X.unit_length(F.col("components")).alias("components"))
 
 
-def page_views(rows: DataFrame) -> dict[str, tuple[DataFrame, Column | None]]:
+def page_views(rows: DataFrame, cleaned: dict[str, DataFrame] | None = None) -> dict[str, tuple[DataFrame, Column | None]]:
     """The text views the latent features are built on: ``name -> (rows with a text column, tokens)``."""
-    words = english_stopwords()
+    cleaned = cleaned or cleaned_pages(rows)
     raw = rows.select("id", "split", F.col(PAGE).alias("text"))
-    removed = clean_pages(rows, "removed_html_tags", words)
-    only = clean_pages(rows, "only_text", words)
     tags = rows.select("id", "split", T.tag_sequence(F.col(PAGE)).alias("text"))
     return {
         "raw": (raw, None),
-        "removed_html_tags": (removed, None),
-        "only_text": (only, None),
+        **{preset: (frame, None) for preset, frame in cleaned.items()},
         "html_tags_only": (tags, None),
         "html_tags_only_chtoken": (tags, X.terms(F.col("text"), T.NONSPACE_TERM)),
     }
@@ -297,24 +306,37 @@ def page_views(rows: DataFrame) -> dict[str, tuple[DataFrame, Column | None]]:
 VIEW_SIZES = {"raw": 128, "removed_html_tags": 128, "only_text": 128, "html_tags_only": 256, "html_tags_only_chtoken": 256}
 
 
-def latent_text_features(rows: DataFrame, sizes: dict[str, int] | None = None) -> DataFrame:
-    """Count and TF-IDF SVD columns of every page view, named ``html_{kind}_svd{k}_{i:03}_{view}``."""
+def latent_text_features(rows: DataFrame, sizes: dict[str, int] | None = None,
+                         cleaned: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Count and TF-IDF SVD columns of every page view, named ``html_{kind}_svd{k}_{i:03}_{view}``.
+
+    A view's terms are counted once and stored; both of its decompositions read them from there.
+    """
     sizes = sizes or VIEW_SIZES
-    out = rows.select("id", "split")
     n = rows.count()
-    for view, (frame, tokens) in page_views(rows).items():
-        toks = tokens if tokens is not None else X.terms(F.col("text"))
-        counts = X.term_counts(frame, ["id", "split"], toks)
+
+    def counted(view: str, frame: DataFrame, tokens: Column | None) -> DataFrame:
+        return stored(X.term_counts(frame, ["id", "split"], tokens if tokens is not None else X.terms(F.col("text"))), f"terms_{view}")
+
+    def reduced(view: str, kind: str) -> DataFrame:
+        counts = terms[view]
+        long, value = (counts, "count") if kind == "count" else (X.tfidf(counts, ["id", "split"], n), "weight")
+        return stored(X.svd_components(long.select("id", "term", value), "id", value, sizes[view], docs=rows), f"svd_{kind}_{view}")
+
+    views = page_views(rows, cleaned)
+    terms = side_by_side({view: partial(counted, view, *source) for view, source in views.items()})
+    found = side_by_side({(view, kind): partial(reduced, view, kind) for view in views for kind in ("count", "tfidf")})
+    out, columns = rows.select("id", "split"), []
+    for (view, kind), components in found.items():
         k = sizes[view]
-        for kind, long, value in (("count", counts, "count"), ("tfidf", X.tfidf(counts, ["id", "split"], n), "weight")):
-            comps = X.svd_components(long.select("id", "term", value), "id", value, k, docs=rows)
-            names = [f"html_{kind}_svd{k}_{i:03d}_{view}" for i in range(k)]
-            out = out.join(comps.select("id", *X.spread_array("components", names)), "id", "left")
-    return out
+        out = out.join(components.withColumnRenamed("components", f"{kind}_{view}"), "id", "left")
+        columns += X.spread_array(f"{kind}_{view}", [f"html_{kind}_svd{k}_{i:03d}_{view}" for i in range(k)])
+    return out.select("id", "split", *columns)
 
 
 def text_vector_features(spark: SparkSession, folder: str) -> DataFrame:
-    return latent_text_features(pages(spark, folder))
+    """The latent features of every page view, 1,792 columns."""
+    return latent_text_features(stored(pages(spark, folder), "pages"))
 
 
 def doc_embedding(spark: SparkSession, folder: str, size: int = 128) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,3 +55,27 @@ def stable(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet below the checkpoint folder and read back: later reads take only the columns they need."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def bucketed(df: DataFrame, name: str, keys: Sequence[str], buckets: int) -> DataFrame:
+    """As :func:`stored`, in ``buckets`` sorted buckets by ``keys``: tables stored alike join without a shuffle."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    table = f"featurefold_{name}_{uuid.uuid4().hex}"
+    (df.repartition(buckets, *keys).write.format("parquet").bucketBy(buckets, *keys).sortBy(*keys)
+     .option("path", path).saveAsTable(table))
+    return spark.table(table)
+
+
+def side_by_side(jobs: Mapping[str, Callable[[], object]], parallelism: int = 8) -> dict[str, object]:
+    """The results of independent jobs by name, submitted together so that small ones share the cluster."""
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        running = {name: pool.submit(job) for name, job in jobs.items()}
+        return {name: job.result() for name, job in running.items()}
