@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from featurefold.functions import columns as C
 from featurefold.functions import text as T
+from featurefold.operators import boosting as B
 from featurefold.operators import encoders as E
 from featurefold.operators import evaluation as V
 from featurefold.operators import folds as K
@@ -44,7 +46,7 @@ def model_table(spark: SparkSession, folder: str, extra_text_stats: bool = False
 
 
 PAGE = "html_content"
-ROWS_PER_TASK = 100_000
+MODEL_SEED = 2021
 
 
 def feature_names(extra_text_stats: bool = False, bins: bool = False) -> list[str]:
@@ -72,24 +74,52 @@ def _with_holdout(train: DataFrame, seed: int = 2021) -> DataFrame:
 # ---------------------------------------------------------------- single models
 
 
-def _boosted(train: DataFrame, learner) -> PipelineModel:
-    """Boosted trees of four fifths of the rows; the held-out fifth says when to stop."""
-    # a boosting round is several short jobs, so small tables should not be spread over many tasks
-    rows = stable(_with_holdout(train).select("id", "label", "is_valid", *MODEL_FEATURES))
-    rows = rows.coalesce(-(-max(1, rows.count()) // ROWS_PER_TASK))
-    return M.fit_boosted(MODEL_FEATURES, learner, rows.where(~F.col("is_valid")), rows.where("is_valid"))
+def boosting_rows(table: DataFrame, cols: Sequence[str] = tuple(MODEL_FEATURES)) -> DataFrame:
+    """``id, label, folds, features``; campaigns whose id is divisible by 5 are in fold 0, the held-out one."""
+    fold = F.array((F.pmod("id", F.lit(5)) > 0).cast("int"))
+    return table.select("id", "label", fold.alias("folds"), B.feature_array(cols).alias("features"))
+
+
+def boosted_trees(rows: DataFrame, squared: bool = False) -> B.Booster:
+    """Trees of the campaigns outside the held-out fold, up to the lowest loss there within 100 rounds."""
+    return B.fit_boosters(rows, len(MODEL_FEATURES), [(0, 0)], [MODEL_SEED], B.Settings(squared=squared))[0]
+
+
+def _boosted_scores(spark: SparkSession, folder: str, squared: bool) -> DataFrame:
+    train, test = _split(model_table(spark, folder))
+    model = boosted_trees(boosting_rows(train), squared)
+    return B.with_scores(boosting_rows(test), [model]).select("id", F.col("scores")[0].alias("prediction" if squared else "score"))
 
 
 def gbt_classify(spark: SparkSession, folder: str) -> DataFrame:
     """Success probability per test id, by boosted trees that stop after 100 rounds without gain."""
-    train, test = _split(model_table(spark, folder))
-    return M.score_with(_boosted(train, M.gbt_classifier()), test)
+    return _boosted_scores(spark, folder, squared=False)
 
 
 def gbt_regress(spark: SparkSession, folder: str) -> DataFrame:
     """The label as a number, predicted per test id by boosted trees with squared loss."""
-    train, test = _split(model_table(spark, folder))
-    return M.score_with(_boosted(train, M.gbt_regressor()), test, kind="prediction").withColumnRenamed("score", "prediction")
+    return _boosted_scores(spark, folder, squared=True)
+
+
+def tree_table(spark: SparkSession, model: B.Booster, cols: Sequence[str]) -> DataFrame:
+    """One row per node. Tree 0 is a single leaf, where every prediction starts."""
+    rows = [(0, 0, None, None, None, None, None, None, int(model.trees[0].sums[0][2]) if model.trees else None, model.start)]
+    for number, tree in enumerate(model.trees, 1):
+        for node, (_, _, n) in enumerate(tree.sums):
+            if node in tree.children:
+                split = tree.splits[node]
+                rows.append((number, node, *tree.children[node], cols[split.column], float(model.thresholds[split.column][split.bin]),
+                             split.missing_left, split.gain, int(n), None))
+            else:
+                rows.append((number, node, None, None, None, None, None, None, int(n), float(tree.values[node])))
+    return spark.createDataFrame(rows, "tree int, node int, left int, right int, feature string, threshold double, "
+                                       "missing_left boolean, gain double, rows bigint, value double")
+
+
+def leafwise_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """The trees behind :func:`gbt_classify`, to read why a campaign is scored as it is."""
+    train, _ = _split(model_table(spark, folder))
+    return tree_table(spark, boosted_trees(boosting_rows(train)), MODEL_FEATURES)
 
 
 LOGISTIC_FEATURES = {"goal_min_k": ("goal_min", 1000.0), "goal_max_k": ("goal_max", 1000.0), "duration_m": ("duration", 30.0)}
