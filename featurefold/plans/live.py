@@ -82,4 +82,5 @@ def live_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Save a model of the training campaigns, then label the test campaigns as a stream."""
     path = scratch_path(spark, "live_labels")
     save_model(stable(S.train_campaigns(spark, folder, [*INPUTS, "state"])), path)
-    return label_arrivals(spark, S.table_path(folder, "campaign_test"), path, path)
+    # a pattern, because Spark streams from a folder or a pattern, but not from a single file
+    return label_arrivals(spark, S.table_path(folder, "campaign_test") + "*", path, path)
