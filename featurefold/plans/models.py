@@ -297,7 +297,7 @@ def saved_model_scoring(spark: SparkSession, folder: str, out_dir: str | None =
             model = M.feature_pipeline(cols, M.logistic(n), scale=True).fit(fit_rows)
             path = os.path.join(out_dir, f"seed={seed}", f"fold={f}")
             model.write().overwrite().save(path)
-            reloaded = PipelineModel.load(path)
+            reloaded = M.load_in_new_session(spark, path)
             parts.append(M.score_with(reloaded, test).select(
                 "id", F.lit(seed).cast("int").alias("seed"), F.lit(f).cast("int").alias("fold"), "score"))
     out = parts[0]
