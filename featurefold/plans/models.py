@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from featurefold.functions import columns as C
 from featurefold.functions import text as T
 from featurefold.operators import boosting as B
+from featurefold.operators import crossval as X
 from featurefold.operators import encoders as E
-from featurefold.operators import evaluation as V
 from featurefold.operators import folds as K
 from featurefold.operators import models as M
-from featurefold.session import scratch_path, stable
+from featurefold.session import scratch_path
 from featurefold.sources import campaigns as S
 
 MODEL_FEATURES = ["goal_min", "goal_max", "duration", "CE_country", "CE_category1",
@@ -260,23 +260,18 @@ def stratified_folds(train: DataFrame, seeds, k: int) -> DataFrame:
     return K.stratified_kfold(lab, k, seeds).select("id", "seed", "fold")
 
 
-def out_of_fold(spark: SparkSession, folder: str, out_dir: str | None = None, rounds: int = 20) -> DataFrame:
+def out_of_fold(spark: SparkSession, folder: str, out_dir: str | None = None, rounds: int = 100) -> DataFrame:
     """Out-of-fold scores of ``rounds`` boosted trees for 2 seeds by 5 stratified folds; all stored.
 
-    The scores are written partitioned by seed and fold and read back, so the returned table is
-    the stored one.
+    The models are stored as a table with their ``seed`` and ``fold``. The scores are written partitioned by seed and
+    fold and read back, so the returned table is the stored one.
     """
     train, _ = _split(model_table(spark, folder))
-    folds = stratified_folds(train, OOF_SEEDS, OOF_K)
     out_dir = out_dir or scratch_path(spark, "out_of_fold")
-
-    def save(seed, fold, model):
-        model.write().overwrite().save(os.path.join(out_dir, "models", f"seed={seed}", f"fold={fold}"))
-
-    scores = M.cross_validate(train, MODEL_FEATURES, lambda s, f: M.gbt_classifier(seed=s, stepSize=0.1, maxIter=rounds), folds,
-                              OOF_SEEDS, OOF_K, on_model=save)
+    scores, models = X.out_of_fold_scores(train, MODEL_FEATURES, OOF_SEEDS, OOF_K, B.Settings(rounds=rounds, patience=None, rate=0.05))
+    models.write.parquet(os.path.join(out_dir, "models"))
     path = os.path.join(out_dir, "scores")
-    scores.write.mode("overwrite").partitionBy("seed", "fold").parquet(path)
+    scores.write.partitionBy("seed", "fold").parquet(path)
     return spark.read.parquet(path).select("id", F.col("seed").cast("int"), F.col("fold").cast("int"), "score")
 
 
@@ -308,74 +303,26 @@ def saved_model_scoring(spark: SparkSession, folder: str, out_dir: str | None =
 
 # ---------------------------------------------------------------- importances
 
-IMPORTANCE_K, IMPORTANCE_SEED = 10, 2021
+IMPORTANCE_K, PERMUTATION_K, PERMUTATION_REPEATS = 10, 5, 5
+IMPORTANCE_SETTINGS = B.Settings(rounds=100, patience=None, rate=0.05)
 
 
-def tree_importance(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-fold gain importance of every feature over 10 folds: the total gain of its splits."""
-    table = model_table(spark, folder, extra_text_stats=True, bins=True)
-    names = feature_names(True, True)
-    train, _ = _split(table)
-    folds = stratified_folds(train, [IMPORTANCE_SEED], IMPORTANCE_K)
-    base = train.join(folds, "id").cache()
-    rows = []
-    for f in range(IMPORTANCE_K):
-        fit_rows = base.where(F.col("fold") != f)
-        model = M.feature_pipeline(names, M.gbt_classifier(seed=IMPORTANCE_SEED, maxIter=30)).fit(fit_rows)
-        imp = M.total_gains(model.stages[-1], len(names))
-        rows += [(c, f, float(v)) for c, v in zip(names, imp)]
-    return spark.createDataFrame(rows, "column string, fold int, feature_importance double")
+def importance_table(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
+    """Labelled campaigns with the model features, bins and all page statistics, and the feature names."""
+    train, _ = _split(model_table(spark, folder, extra_text_stats=True, bins=True))
+    return train, feature_names(True, True)
 
 
-PERMUTATION_K, PERMUTATION_REPEATS, PERMUTATION_SEED = 5, 5, 2021
+def tree_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-fold gain importance of every feature over 10 folds: the total gain of its splits."""
+    found = X.fold_importance(*importance_table(spark, folder), IMPORTANCE_K, MODEL_SEED, IMPORTANCE_SETTINGS)
+    return found.select(F.col("feature").alias("column"), "fold", F.col("importance").alias("feature_importance"))
 
 
 def permutation_importance(spark: SparkSession, folder: str) -> DataFrame:
-    """Drop in validation F1 (threshold 0.5) when one feature is shuffled among a fold's rows.
-
-    For each repeat, every validation row takes a donor row: rows are numbered in id order and
-    in a seeded hash order, and the row at position p receives the values of the row at hash
-    position p. All (feature, repeat) variants of the validation rows are scored by one
-    ``transform`` of the whole fitted pipeline.
-    """
-    table = model_table(spark, folder, extra_text_stats=True, bins=True)
-    names = feature_names(True, True)
-    train, _ = _split(table)
-    folds = stratified_folds(train, [PERMUTATION_SEED], PERMUTATION_K)
-    base = train.join(folds, "id").cache()
-    results = []
-    for f in range(PERMUTATION_K):
-        fit_rows = base.where(F.col("fold") != f)
-        valid = base.where(F.col("fold") == f).select("id", "label", *names)
-        model = M.feature_pipeline(names, M.gbt_classifier(seed=PERMUTATION_SEED, maxIter=30)).fit(fit_rows)
-        baseline = model.transform(valid).agg(
-            V.f1_at(F.col("label"), (M.positive_probability() >= 0.5).cast("int")).alias("f1")).first()["f1"] or 0.0
-        variants = []
-        for r in range(PERMUTATION_REPEATS):
-            by_id = K.positions(valid, [], [F.col("id")], "_p")
-            by_hash = K.positions(valid.withColumn("_h", K.seeded_hash(PERMUTATION_SEED * 100 + r, "id")), [],
-                                  [F.col("_h"), F.col("id")], "_p")
-            donors = by_hash.select("_p", *[F.col(c).alias(f"_d_{c}") for c in names])
-            paired = by_id.join(donors, "_p")
-            exploded = paired.select("id", "label", *names, *[f"_d_{c}" for c in names],
-                                     F.explode(F.array(*[F.lit(c) for c in names])).alias("column"))
-            swapped = exploded.select(
-                "id", "label", "column", F.lit(r).alias("repeat"),
-                *[F.when(F.col("column") == c, F.col(f"_d_{c}")).otherwise(F.col(c)).alias(c) for c in names])
-            variants.append(swapped)
-        allv = variants[0]
-        for v in variants[1:]:
-            allv = allv.unionByName(v)
-        scored = model.transform(allv)
-        per = scored.groupBy("column", "repeat").agg(
-            V.f1_at(F.col("label"), (M.positive_probability() >= 0.5).cast("int")).alias("f1"))
-        results.append(per.groupBy("column").agg(
-            (F.lit(baseline) - F.avg(F.coalesce("f1", F.lit(0.0)))).alias("importance")).select(
-            "column", F.lit(f).alias("fold"), "importance"))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    """Drop in each fold's F1 (threshold 0.5) when one feature is shuffled among its rows, over 5 shuffles."""
+    found = X.shuffle_importance(*importance_table(spark, folder), PERMUTATION_K, PERMUTATION_REPEATS, MODEL_SEED, IMPORTANCE_SETTINGS)
+    return found.withColumnRenamed("feature", "column")
 
 
 def custom_validation(spark: SparkSession, folder: str) -> DataFrame:
