@@ -7,8 +7,8 @@ Two passes over short digests decide which rows have to meet:
 2. a row both of whose positions are shared is possibly repeated and is grouped by its digest; any
    other row is certainly alone and passes straight through.
 
-The filter has a fixed number of bits, so its broadcast size is bounded whatever the corpus. When it
-fills up, more single rows take the grouped path; the result stays the same.
+The filter grows with the table up to ``MOST_BITS``, which bounds its broadcast size. A corpus beyond that
+fills it up, and more single rows take the grouped path; the result stays the same.
 """
 
 from __future__ import annotations
@@ -19,6 +19,13 @@ from pyspark.sql import functions as F
 from featurefold.session import scratch_path
 
 WORD_BITS = 64
+BITS_PER_ROW = 16
+LEAST_BITS, MOST_BITS = 1 << 24, 1 << 28  # at most 4 million words of 64 bits are broadcast
+
+
+def filter_size(rows: int) -> int:
+    """The number of filter bits for a table: a power of two, about ``BITS_PER_ROW`` for each row."""
+    return min(MOST_BITS, max(LEAST_BITS, 1 << (BITS_PER_ROW * rows - 1).bit_length()))
 
 
 def _positions(filter_bits: int) -> list[Column]:
@@ -37,20 +44,21 @@ def shared_positions(digests: DataFrame, filter_bits: int) -> DataFrame:
 
 
 def exact_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", filter_bits: int = 1 << 24
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", filter_bits: int | None = None
 ) -> DataFrame:
     """One row per input row: ``id, keep_id, group_size, kept, text_sha256``.
 
     Texts are equal when their UTF-8 bytes are; a null text counts as empty. Of equal texts the row
     with the largest id stays. Rows repeated with the same id all count in ``group_size``, and all
     of them stay if their id does. A null id never stays unless every id of its group is null. An
-    empty table gives an empty result.
+    empty table gives an empty result. Without ``filter_bits``, the filter is sized by the number of rows.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
     path = scratch_path(spark, "digests")
     docs.select(F.col(id_col).alias("id"), F.unhex(F.sha2(text, 256)).alias("sha")).write.parquet(path)
     digests = spark.read.parquet(path)
+    filter_bits = filter_bits or filter_size(digests.count())
 
     # bounded by filter_bits / 64 rows
     filter_words = F.broadcast(shared_positions(digests, filter_bits))

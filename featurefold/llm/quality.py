@@ -21,6 +21,12 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 REPEAT_WINDOW = 5
 SPACES = b" \t\n\v\f\r"
 
+
+def _mostly_latin(m: Column) -> Column:
+    """Whether plain Latin letters make up most of the text. Other scripts may have no spaces or no capitals."""
+    return 2 * m["n_letters"] > m["word_chars"]
+
+
 #: Rule name: condition on the measurements under which a document fails it. A rule's bit is its place
 #: in this table, so new rules go at the end.
 RULES: dict[str, Callable[[Column], Column]] = {
@@ -28,8 +34,8 @@ RULES: dict[str, Callable[[Column], Column]] = {
     "repeated_windows": lambda m: 100 * m["n_repeat_words"] > 20 * m["n_words"],
     "symbols": lambda m: (10 * m["n_symbols"] > m["n_words"]) & (m["n_symbols"] > 2),
     "repeated_lines": lambda m: (10 * m["n_dup_lines"] > 3 * m["n_lines"]) & (m["n_dup_lines"] > 2),
-    "word_length": lambda m: m["word_chars"] > 15 * m["n_words"],
-    "shouting": lambda m: (2 * m["n_capitals"] > m["n_letters"]) & (m["n_words"] >= 10),
+    "word_length": lambda m: (m["word_chars"] > 15 * m["n_words"]) & _mostly_latin(m),
+    "shouting": lambda m: (2 * m["n_capitals"] > m["n_letters"]) & (m["n_words"] >= 10) & _mostly_latin(m),
 }
 BASE_RULES = ("few_words", "repeated_windows")
 POLICIES: dict[str, tuple[str, ...]] = {"base": BASE_RULES, "v1": tuple(RULES)}

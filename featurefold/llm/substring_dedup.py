@@ -8,7 +8,8 @@ passages are cut alike in every text.
 1. Per anchor, the texts' paths are summed up: held by one document only, repeated without a branch
    (every occurrence has the same path), or branching.
 2. Unrepeated anchors are left out. An unbranched path is compacted to a single row, a branching one
-   gives a row per window. Rows with equal keys find the first document that holds them.
+   gives a row per window. Rows with equal keys find the first document that holds them, and a second hash of
+   the words at their places in both texts, independent of the key, confirms that these are the same.
 3. The words that rows of later documents cover, by their places in the source text, are removed.
 
 Which anchors are repeated or branching is told to the tasks by two bitmaps of fixed size. Anchors that
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featurefold.llm.words import covered, window_hashes, word_hashes
-from featurefold.session import scratch_path, stable
+from featurefold.session import scratch_path, stable, stored
 
 BUCKET_BYTES = 4096  # of a bitmap that Spark's bitmap functions make
 
@@ -41,9 +42,12 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(ahead[:n], behind[width - 1 : width - 1 + n])
 
 
-def paths(text: bytes | None, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``(window hashes, path starts, path lengths in windows, path anchors, path hashes)`` of a text."""
-    words = word_hashes((text or b"").split())
+def text_hashes(text: bytes | None) -> np.ndarray:
+    return word_hashes((text or b"").split())
+
+
+def paths(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(window hashes, path starts, path lengths in windows, path anchors, path hashes)`` of a text's word hashes."""
     windows = window_hashes(words, width)
     if not len(windows):
         none = np.empty(0, np.uint64)
@@ -62,6 +66,16 @@ def paths(text: bytes | None, width: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return windows, starts, lengths, anchors[starts], windows[starts] * np.uint64(0xD6E8FEB86659FD93) ^ ends
 
 
+def span_checks(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+    """32 bits of a second hash of the words in runs of ``lengths`` windows, from scrambled word hashes."""
+    words = (words ^ words >> np.uint64(31)) * np.uint64(0x7FB5D329728EA185)
+    windows = window_hashes(words ^ words >> np.uint64(27), width)
+    if not len(starts):
+        return np.empty(0, np.int32)
+    both = windows[starts] * np.uint64(0x81DADEF4BC2DD44D) + windows[starts + lengths - 1]
+    return (both >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
 def _bits(anchors: np.ndarray, size: int) -> np.ndarray:
     return (anchors & np.uint64(size - 1)).astype(np.int64)
 
@@ -69,7 +83,7 @@ def _bits(anchors: np.ndarray, size: int) -> np.ndarray:
 def _anchor_batches(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [paths(t.as_py(), width)[3:] for t in batch["text"]]
+            found = [paths(text_hashes(t.as_py()), width)[3:] for t in batch["text"]]
             ids = batch["id"].take(pa.array(np.repeat(np.arange(len(found)), [len(a) for a, _ in found])))
             anchors, hashes = (np.concatenate([f[i] for f in found] or [np.empty(0, np.uint64)]) for i in (0, 1))
             yield pa.RecordBatch.from_arrays([ids, pa.array(anchors.view(np.int64)), pa.array(hashes.view(np.int64))], ["id", "anchor", "path"])
@@ -84,17 +98,20 @@ def _edge_batches(width: int, repeated, branching):
         for batch in batches:
             rows = []
             for at, text in enumerate(batch["text"]):
-                windows, starts, lengths, anchors, hashes = paths(text.as_py(), width)
+                words = text_hashes(text.as_py())
+                windows, starts, lengths, anchors, hashes = paths(words, width)
                 place = _bits(anchors, size)
                 again, branched = (m[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1 for m in bitmaps)
                 whole = again & ~branched
                 split = np.flatnonzero(covered(starts[again & branched], lengths[again & branched], len(windows)))
-                rows.append((np.full(whole.sum() + len(split), at), np.concatenate([hashes[whole], windows[split]]),
-                             np.concatenate([starts[whole], split]), np.concatenate([lengths[whole], np.ones(len(split), np.int64)])))
-            at, key, start, length = (np.concatenate(c) for c in zip(*rows)) if rows else [np.empty(0, np.int64)] * 4
+                starts = np.concatenate([starts[whole], split])
+                lengths = np.concatenate([lengths[whole], np.ones(len(split), np.int64)])
+                rows.append((np.full(len(starts), at), np.concatenate([hashes[whole], windows[split]]),
+                             span_checks(words, starts, lengths, width), starts, lengths))
+            at, key, check, start, length = (np.concatenate(c) for c in zip(*rows)) if rows else [np.empty(0, np.int64)] * 5
             yield pa.RecordBatch.from_arrays(
-                [batch["id"].take(pa.array(at)), pa.array(key.astype(np.uint64).view(np.int64)), pa.array(start.astype(np.int32)), pa.array(length.astype(np.int32))],
-                ["id", "key", "start", "length"])
+                [batch["id"].take(pa.array(at)), pa.array(key.astype(np.uint64).view(np.int64)),
+                 *[pa.array(c.astype(np.int32)) for c in (check, start, length)]], ["id", "key", "check", "start", "length"])
 
     return run
 
@@ -109,6 +126,18 @@ def _bitmap(anchors: DataFrame, size: int) -> bytes:
     return whole.tobytes()
 
 
+def later_copies(edges: DataFrame) -> DataFrame:
+    """``(id, start, length)`` of the ``edges`` whose ``key`` and ``check`` a smaller id has too.
+
+    The first holders are stored, so that both sides of the join come straight from a shuffle and
+    adaptive execution can split the rows of a very common passage.
+    """
+    same = ["key", "check"]
+    firsts = edges.groupBy(same).agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    firsts = stored(firsts.select(*same, "first"), "first-holders")
+    return edges.join(firsts, same).where("id > first").select("id", "start", "length")
+
+
 def repeated_passages(docs: DataFrame, width: int = 50, filter_bits: int = 1 << 27) -> DataFrame:
     """``(id, start, length)``: runs of windows of ``text`` that a document with a smaller id holds too.
 
@@ -124,10 +153,8 @@ def repeated_passages(docs: DataFrame, width: int = 50, filter_bits: int = 1 <<
     bitmaps = [spark.sparkContext.broadcast(_bitmap(a, filter_bits)) for a in (anchors, anchors.where("branching"))]
 
     path = scratch_path(spark, "edges")
-    texts.mapInArrow(_edge_batches(width, *bitmaps), f"id {kind}, key long, start int, length int").write.parquet(path)
-    edges = spark.read.parquet(path)
-    firsts = edges.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    return edges.join(firsts.select("key", "first"), "key").where("id > first").select("id", "start", "length")
+    texts.mapInArrow(_edge_batches(width, *bitmaps), f"id {kind}, key long, check int, start int, length int").write.parquet(path)
+    return later_copies(spark.read.parquet(path))
 
 
 def _cut_batches(width: int):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +35,32 @@ def test_policies_and_ablation(spark):
     assert keep_good(docs.limit(0)).count() == 0
 
 
+def test_clean_texts_pass_in_every_script(spark):
+    # made-up sentences; the Japanese one has long runs without a space
+    russian = "Представители стран NATO обсудили вчера вечером новый план работы на следующий год и разошлись довольными"
+    japanese = " ".join(f"これは長い文章の第{i}番目の部分であり、空白なしで続きます" for i in range(12))
+    shouted = "BUY THIS GREAT THING NOW OR YOU WILL BE SORRY FOR EVER"
+    docs = spark.createDataFrame([(1, russian), (2, japanese), (3, shouted), (4, "x" * 400 + " a b c d e f g h i j")], "doc_id long, text string")
+    assert {r.doc_id for r in keep_good(docs).collect()} == {1, 2}
+
+
+def brute_quality(text):
+    """The measurements of the base rules, counted word by word."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+    twice = {k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(i, i + 5)}
+    lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(twice)
+
+
+def test_ledger_against_a_recount(spark):
+    texts = [None, "", " \n\t", "a b c d e f " * 3, "é\u00a0ü # * ok\nsame\nsame\n\nsame ", "日本 語 " * 9, "one two\x0bthree\x0cfour\rfive <b> | & $5 100%",
+             " ".join(f"w{i % 37}" for i in range(600))]
+    docs = spark.createDataFrame([*enumerate(texts), (3, texts[3])], "doc_id long, text string")
+    found = [(r.doc_id, (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words)) for r in quality_ledger(docs).collect()]
+    assert sorted(found) == sorted([*((i, brute_quality(t)) for i, t in enumerate(texts)), (3, brute_quality(texts[3]))])
+
+
 def test_languages_on_held_out_texts(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     held_out = F.col("doc_id") % 3 == 0

@@ -10,11 +10,11 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from featurefold.llm.components import connected_components
-from featurefold.llm.exact_dedup import exact_duplicates
+from featurefold.llm.exact_dedup import LEAST_BITS, MOST_BITS, exact_duplicates, filter_size
 from featurefold.llm.golay import nearby_indices, own_index
 from featurefold.llm.line_dedup import remove_repeated_lines
 from featurefold.llm.simhash import keep_one_of_each, near_duplicates, near_links
-from featurefold.llm.substring_dedup import remove_repeated_passages
+from featurefold.llm.substring_dedup import later_copies, remove_repeated_passages, span_checks, text_hashes
 
 SCHEMA = "doc_id long, text string, key string, id string, fp int"
 
@@ -112,6 +112,24 @@ def test_repeated_passages(docs, texts, width):
         assert (rows[i].n_words, rows[i].n_removed, bytes(rows[i].kept)) == (len(words), len(gone), kept), i
 
 
+def test_colliding_keys_remove_nothing(spark):
+    """Made-up rows: three passages share a key, as if their hashes collided, and two of them the check as well."""
+    edges = spark.createDataFrame([(1, 7, 5, 0, 1), (2, 7, 6, 3, 1), (3, 7, 5, 4, 1)], "id long, key long, check int, start int, length int")
+    assert [tuple(r) for r in later_copies(edges).collect()] == [(3, 4, 1)]
+
+
+def test_checks_tell_spans_apart():
+    one = np.zeros(1, np.int64)
+    check = lambda text, start, length: span_checks(text_hashes(text), one + start, one + length, 3)[0]
+    assert check(b"a b c d e", 1, 2) == check(b"x y b c d e z", 2, 2)
+    assert len({check(t, 0, 2) for t in (b"a b c d", b"b a c d", b"a b d c", b"d c b a")}) == 4
+
+
+def test_filter_grows_with_the_table_up_to_its_limit():
+    assert filter_size(0) == filter_size(1000) == LEAST_BITS and filter_size(1 << 40) == MOST_BITS
+    assert 16 * 3_000_000 <= filter_size(3_000_000) < 32 * 3_000_000
+
+
 def test_repeated_lines(spark):
     line = "a line of six words here"
     texts = ["\n".join(["x", line, "y"]), f"{line}\n\nz", "one two\nthree four\nfive", "no\none two\n\nthree four\nfive\nyes",
