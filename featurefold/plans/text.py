@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from featurefold.functions import text as T
 from featurefold.operators import text as X
+from featurefold.operators.paragraphs import paragraph_vectors
 from featurefold.plans.sql import DISTINCT_CAMPAIGNS, with_ctes
 from featurefold.session import side_by_side, stored
 from featurefold.sources import campaigns as S
@@ -339,14 +340,25 @@ def text_vector_features(spark: SparkSession, folder: str) -> DataFrame:
     return latent_text_features(stored(pages(spark, folder), "pages"))
 
 
-def doc_embedding(spark: SparkSession, folder: str, size: int = 128) -> DataFrame:
-    """A 128-dimension word-vector embedding of each page's text-only cleaning."""
-    rows = pages(spark, folder)
-    only = clean_pages(rows, "only_text")
-    toks = only.select("id", "split", F.split(F.col("text"), " ").alias("tokens")).select(
-        "id", "split", F.filter("tokens", lambda t: t != "").alias("tokens"))
-    emb = X.doc_embeddings(toks, "id", "tokens", size=size)
-    return toks.select("id", "split").join(emb, "id", "left").select("id", "split", "vector")
+def learned_vectors(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Paragraph vectors of the pages' text-only cleaning, as ``(split, id, vector)``, and those of their words."""
+    only = clean_pages(pages(spark, folder), "only_text")
+    docs, words = paragraph_vectors(only.select("split", "id", F.split("text", r"\s+").alias("tokens")), "tokens")
+    return docs.select("split", "id", "vector"), words
+
+
+def doc_embedding(spark: SparkSession, folder: str) -> DataFrame:
+    """A learned 128-dimension vector of each page."""
+    return learned_vectors(spark, folder)[0].select("id", "split", "vector")
+
+
+def page_and_word_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The vectors of all pages and words in one table: a page's vector tells which words it uses.
+
+    Pages have a null ``word``; words have a null ``split`` and ``id``.
+    """
+    docs, words = learned_vectors(spark, folder)
+    return docs.unionByName(words, allowMissingColumns=True).select("split", "id", "word", "vector")
 
 
 def staged_features(rows: DataFrame, tokens: Column, vectorizer: Estimator | Transformer | Pipeline,
