@@ -110,3 +110,15 @@ def test_unit_length(spark):
     df = spark.createDataFrame([([3.0, 4.0],), ([0.0, 0.0],)], "a array<double>")
     got = [r[0] for r in df.select(X.unit_length(F.col("a"))).collect()]
     assert got == [[0.6, 0.8], [0.0, 0.0]]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_stop_words_share_their_beginnings(spark):
+    words = ["you", "your", "yours", "don", "don't", "a"]
+    got = _one(spark, "you your yours youri don't don dont éa a_ a-you Your").select(T.remove_stopwords(F.col("t"), words)).first()[0]
+    assert got == "   youri   dont éa a_ - Your"
+    assert T.stopword_pattern(words).count("y") == 1
+    assert _one(spark, "x'tis 'tis").select(T.remove_stopwords(F.col("t"), ["'tis", "x"])).first()[0] == " 'tis"
