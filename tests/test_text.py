@@ -129,3 +129,10 @@ def test_characters_are_counted_without_collecting_them(spark):
     df = _one(spark, "ab 𠮷日 é　x").select(*[c.alias(n) for n, c in cols.items()])
     assert [df.first()[n] for n in T.SCRIPT_STAT_NAMES[:5]] == [8, 3, 3, 3, 1]
     assert "regexp_extract_all" not in _plan(df).lower() and "regexpextractall" not in _plan(df).lower()
+
+
+def test_stemming_keeps_rows_apart_without_a_join(spark):
+    df = spark.createDataFrame([(1, "running dogs"), (1, "two cats"), (None, "cats")], "id long, t string")
+    stemmed = X.stem_texts(df, "id", "t", "t")
+    assert sorted(r.t for r in stemmed.collect()) == ["cat", "run dog", "two cat"]
+    assert "Join" not in _plan(stemmed) and "Aggregate" not in _plan(stemmed)
