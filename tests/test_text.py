@@ -136,3 +136,7 @@ def test_stemming_keeps_rows_apart_without_a_join(spark):
     stemmed = X.stem_texts(df, "id", "t", "t")
     assert sorted(r.t for r in stemmed.collect()) == ["cat", "run dog", "two cat"]
     assert "Join" not in _plan(stemmed) and "Aggregate" not in _plan(stemmed)
+
+
+def test_page_statistics_read_each_page_once(spark, tiny):
+    assert "Join" not in _plan(P.text_feature_block(spark, tiny))
