@@ -127,7 +127,7 @@ def test_stop_words_share_their_beginnings(spark):
 def test_characters_are_counted_without_collecting_them(spark):
     cols = T.script_stat_columns(F.col("t"), "")
     df = _one(spark, "ab 𠮷日 é　x").select(*[c.alias(n) for n, c in cols.items()])
-    assert [df.first()[n] for n in T.SCRIPT_STAT_NAMES[:5]] == [8, 3, 3, 3, 1]
+    assert [df.first()[n] for n in T.SCRIPT_STAT_NAMES[:5]] == [9, 4, 4, 3, 1]
     assert "regexp_extract_all" not in _plan(df).lower() and "regexpextractall" not in _plan(df).lower()
 
 
