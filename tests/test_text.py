@@ -140,3 +140,10 @@ def test_stemming_keeps_rows_apart_without_a_join(spark):
 
 def test_page_statistics_read_each_page_once(spark, tiny):
     assert "Join" not in _plan(P.text_feature_block(spark, tiny))
+
+
+def test_terms_are_counted_within_their_row(spark):
+    df = spark.createDataFrame([(1, ["b", "a", "b"]), (2, []), (3, None), (None, ["é"])], "id long, t array<string>")
+    counts = X.term_counts(df, ["id"], F.col("t"))
+    assert {tuple(r) for r in counts.collect()} == {(1, "a", 1), (1, "b", 2), (None, "é", 1)}
+    assert "Aggregate" not in _plan(counts)
