@@ -147,3 +147,10 @@ def test_terms_are_counted_within_their_row(spark):
     counts = X.term_counts(df, ["id"], F.col("t"))
     assert {tuple(r) for r in counts.collect()} == {(1, "a", 1), (1, "b", 2), (None, "é", 1)}
     assert "Aggregate" not in _plan(counts)
+
+
+def test_weights_need_no_aggregate_but_document_frequencies(spark):
+    df = spark.createDataFrame([(1, ["aa", "bb"]), (2, ["aa"])], "id long, t array<string>")
+    weights = X.tfidf(X.term_counts(df, ["id"], F.col("t")), ["id"], 2)
+    assert {(r.id, r.term): round(r.weight, 6) for r in weights.collect()} == {(1, "aa"): 0.579739, (1, "bb"): 0.814802, (2, "aa"): 1.0}
+    assert _plan(weights).count("Aggregate") == 1
